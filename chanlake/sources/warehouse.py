@@ -45,9 +45,12 @@ def load_id_of(loaded_at) -> int:
 class Warehouse:
     """Tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_raw: DataFrame | None = None):
+        """``base_raw`` attaches an existing raw table (read-only) that the
+        warehouse's own load partitions extend."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_raw = base_raw
 
     # ----------------------------------------------------------- raw table
     @property
@@ -62,12 +65,19 @@ class Warehouse:
         return sorted(int(m.group(1)) for n in fs.list_names(self.spark, self.raw_dir)
                       if (m := _LOAD.match(n)))
 
-    def raw(self) -> DataFrame:
-        """The raw table with its ``load_id`` partition column."""
+    def own_raw(self) -> DataFrame:
+        """Rows this warehouse loaded, with their ``load_id`` partition column."""
         if not self.load_ids():
             return self.spark.createDataFrame([], RAW_WITH_LOAD)
         return self.spark.read.schema(RAW_WITH_LOAD).parquet(self.raw_dir)
 
+    def raw(self) -> DataFrame:
+        """The whole raw table: the attached base (if any) plus own loads."""
+        own = self.own_raw().select(*RAW_MESSAGES.fieldNames())
+        if self.base_raw is None:
+            return own
+        return self.base_raw.select(*RAW_MESSAGES.fieldNames()).unionByName(own)
+
     def stage_raw(self, rows: DataFrame) -> str:
         """Write one run's rows to a hidden staging folder; returns its path."""
         staged = f"{self.raw_dir}/_staging-{uuid.uuid4().hex}"
