@@ -39,10 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = tempfile.mkdtemp(prefix="chanlake-")
         spark.conf.set(_CHECKPOINT_KEY, base)
-        try:
-            spark.sparkContext.setCheckpointDir(base)
-        except Exception:
-            pass
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
+    except Exception:
+        pass
     return base.rstrip("/")
 
 

@@ -51,3 +51,25 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().toString() for st in fs.listStatus(p) if st.isFile()]
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path (e.g. 'file:/data/x' for a local path)."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` in one step, replacing an existing ``dst``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    parent = d.getParent()
+    fs, _ = _fs(spark, dst)
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    renames = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    renames[0] = overwrite
+    fc.rename(jvm.org.apache.hadoop.fs.Path(src), d, renames)
