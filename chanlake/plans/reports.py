@@ -123,3 +123,17 @@ def null_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+def message_text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-message text features over the fact."""
+    from chanlake.operators import text
+
+    return text.text_features(_fact(spark, tables_dir))
+
+
+def price_product_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly product mentions and advertised prices over the fact."""
+    from chanlake.operators import text
+
+    return text.price_product_insights(_fact(spark, tables_dir))

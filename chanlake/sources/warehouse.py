@@ -88,17 +88,30 @@ class Warehouse:
         """Make a staged run visible as partition ``load_id`` with one rename."""
         fs.rename(self.spark, staged, f"{self.raw_dir}/load_id={load_id}")
 
-    def import_raw(self, raw: DataFrame) -> None:
-        """Adopt an existing raw table: one partition per distinct ``loaded_at``."""
+    def import_raw(self, raw: DataFrame, chunks: int = 1) -> None:
+        """Adopt an existing raw table: one partition per distinct ``loaded_at``.
+
+        With ``chunks`` > 1 the loads are written in that many sequential
+        groups in load order, so stream readers of the table see them in the
+        order they were loaded.
+        """
         self.ensure_raw()
-        staged = f"{self.raw_dir}/_import-{uuid.uuid4().hex}"
-        (raw.select(*RAW_MESSAGES.fieldNames())
-            .withColumn("load_id", F.unix_micros("loaded_at"))
-            .repartition("load_id")
-            .write.partitionBy("load_id").parquet(staged))
-        for name in fs.list_names(self.spark, staged):
-            if _LOAD.match(name):
-                fs.rename(self.spark, f"{staged}/{name}", f"{self.raw_dir}/{name}")
+        rows = raw.select(*RAW_MESSAGES.fieldNames()).withColumn(
+            "load_id", F.unix_micros("loaded_at"))
+        cuts = rows.approxQuantile("load_id", [i / chunks for i in range(1, chunks)], 0.0) \
+            if chunks > 1 else []
+        bounds = [None] + sorted(set(cuts)) + [None]
+        for lo, hi in zip(bounds, bounds[1:]):
+            part = rows
+            if lo is not None:
+                part = part.where(F.col("load_id") > F.lit(int(lo)))
+            if hi is not None:
+                part = part.where(F.col("load_id") <= F.lit(int(hi)))
+            staged = f"{self.raw_dir}/_import-{uuid.uuid4().hex}"
+            part.repartition("load_id").write.partitionBy("load_id").parquet(staged)
+            for name in sorted(fs.list_names(self.spark, staged)):
+                if _LOAD.match(name):
+                    fs.rename(self.spark, f"{staged}/{name}", f"{self.raw_dir}/{name}")
 
     # ------------------------------------------------------ versioned tables
     def _versions(self, name: str) -> list[int]:
