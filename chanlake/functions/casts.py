@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ["t", "tr", "tru", "true", "y", "ye", "yes", "on", "1"]
 FALSE_WORDS = ["f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0"]
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+_BLANKS = " \t\n\r\f"
 
 
 def strip(text: Column) -> Column:
-    """Remove surrounding white space of any kind (Spark's trim only strips spaces)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.trim(text, F.lit(_BLANKS))
 
 
 def valid_bigint(text: Column) -> Column:
-    s = strip(text)
-    return s.rlike(_INTEGER) & s.try_cast("bigint").isNotNull()
+    # Spark's string-to-integer cast ignores surrounding white space itself.
+    return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
 
 
 def valid_timestamp(text: Column) -> Column:
@@ -44,7 +45,7 @@ def _fail(field: str, type_name: str, text: Column) -> Column:
 
 def to_bigint(text: Column, field: str) -> Column:
     return (F.when(text.isNull(), F.lit(None).cast("bigint"))
-            .when(valid_bigint(text), strip(text).try_cast("bigint"))
+            .when(valid_bigint(text), text.try_cast("bigint"))
             .otherwise(_fail(field, "bigint", text)))
 
 
@@ -57,7 +58,6 @@ def to_timestamp(text: Column, field: str) -> Column:
 
 def to_boolean(text: Column, field: str) -> Column:
     word = F.lower(strip(text))
-    return (F.when(text.isNull(), F.lit(None).cast("boolean"))
-            .when(word.isin(TRUE_WORDS), F.lit(True))
-            .when(word.isin(FALSE_WORDS), F.lit(False))
-            .otherwise(_fail(field, "boolean", text)))
+    value = F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(
+        _fail(field, "boolean", text))
