@@ -179,3 +179,32 @@ def fact_delta_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.rows_after_mark(stg, mark).select(
         "message_id", "channel_id", "message_timestamp", "message_text", "loaded_at",
         "file_path")
+
+
+def raw_cast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of staged raw rows that cannot take their staging types.
+
+    No row means the staging build will succeed.  ``value_text`` is the
+    offending value as JSON text.
+    """
+    from chanlake.functions import casts
+    from chanlake.schemas import FLAG_KEYS
+
+    parsed = staging.valid_rows(staging.parsed_raw(_raw(spark, tables_dir)))
+    checks = ([("id", F.col("p.id"), casts.valid_bigint),
+               ("date", F.col("p.date"), casts.valid_timestamp)]
+              + [(k, F.col(f"p.{k}"), casts.valid_boolean) for k in FLAG_KEYS]
+              + [("photo_id", F.col("p.photo_id"), casts.valid_bigint),
+                 ("document_id", F.col("p.document_id"), casts.valid_bigint),
+                 ("peer_id.channel_id", F.col("peer.channel_id"), casts.valid_bigint),
+                 ("peer_id.chat_id", F.col("peer.chat_id"), casts.valid_bigint)])
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), text.alias("text"),
+                                (text.isNotNull() & ~valid(text)).alias("bad"))
+                       for name, text, valid in checks])
+    bad = (parsed.select("id", "message_data", F.explode(fields).alias("c"))
+           .where(F.col("c.bad")))
+    variant = F.try_parse_json(F.col("message_data"))
+    as_json = F.to_json(F.try_variant_get(variant, F.concat(F.lit("$."), F.col("c.field")),
+                                          "variant"))
+    return bad.select("id", F.col("c.field").alias("field"),
+                      F.coalesce(as_json, F.col("c.text")).alias("value_text"))

@@ -82,3 +82,18 @@ def test_staging_fails_on_uncastable_field(spark):
     raw = _raw(spark, ['{"id":1,"out":2}'])
     with pytest.raises(Exception, match="invalid input for boolean"):
         stage_messages(raw).collect()
+
+
+def test_raw_cast_errors_lists_bad_fields(spark, scratch):
+    import datetime as dt
+    import os
+
+    from chanlake.plans.transform import raw_cast_errors
+    at = dt.datetime(2025, 7, 3)
+    rows = [(1, '{"id":1.5}', at, "f"), (2, '{"id":2,"out":"o","peer_id":{"chat_id":"x"}}', at, "f"),
+            (3, '{"id":"3","out":"on","date":"2025-07-01T00:00:00Z"}', at, "f"), (4, None, at, "f")]
+    os.makedirs(scratch, exist_ok=True)
+    spark.createDataFrame(rows, "id long, message_data string, loaded_at timestamp, "
+                                "file_path string").write.parquet(f"{scratch}/raw_messages.parquet")
+    got = sorted(tuple(r) for r in raw_cast_errors(spark, scratch).collect())
+    assert got == [(1, "id", "1.5"), (2, "out", '"o"'), (2, "peer_id.chat_id", '"x"')]
