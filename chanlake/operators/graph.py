@@ -147,20 +147,26 @@ def forward_pagerank(export: DataFrame, damping: float = 0.85, tol: float = 1e-1
     out_w = w.groupBy("u").agg(F.sum("w").alias("total_w"))
     edges = _fresh(w.join(out_w, "u").select("u", "v",
                                              (F.col("w") / F.col("total_w")).alias("p")))
-    has_out = _fresh(out_w.select(F.col("u").alias("channel_id")))
-    rank = _fresh(nodes.withColumn("rank", F.lit(1.0 / n)))
+    has_out = out_w.select(F.col("u").alias("channel_id"), F.lit(False).alias("dangling"))
+    rank = _fresh(nodes.join(has_out, "channel_id", "left").select(
+        "channel_id", F.coalesce("dangling", F.lit(True)).alias("dangling"),
+        F.lit(1.0 / n).alias("rank")))
+    dangling = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = (rank.join(has_out, "channel_id", "left_anti")
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
         base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (edges.join(rank.withColumnRenamed("channel_id", "u"), "u")
+        contrib = (edges.join(rank.select(F.col("channel_id").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("channel_id"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = _fresh(rank.join(contrib, "channel_id", "left").select(
-            "channel_id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.abs(F.lit(base) + damping * F.coalesce("c", F.lit(0.0)) - F.col("rank"))
-            .alias("delta")))
-        rank = new.select("channel_id", "rank")
-        if new.agg(F.max("delta")).first()[0] < tol:
+        value = F.lit(base) + damping * F.coalesce("c", F.lit(0.0))
+        new = rank.join(contrib, "channel_id", "left").select(
+            "channel_id", "dangling", value.alias("rank"),
+            F.abs(value - F.col("rank")).alias("delta"))
+        # Each round reads the previous ranks twice, so every round is
+        # checkpointed; one aggregate gives both the change and the dangling mass.
+        new = _fresh(new)
+        stats = new.agg(F.max("delta"), F.sum(F.when(F.col("dangling"), F.col("rank"))
+                                              .otherwise(0.0))).first()
+        rank, dangling = new.select("channel_id", "dangling", "rank"), stats[1]
+        if stats[0] < tol:
             break
-    return rank
+    return rank.select("channel_id", "rank")

@@ -85,10 +85,22 @@ def unique_failures(relations: dict, rules: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+class QualityError(RuntimeError):
+    """An enabled rule of severity 'error' failed."""
+
+
 def failed_errors(report: DataFrame) -> list:
     return report.where((F.col("severity") == "error") & ~F.col("passed")).collect()
 
 
+def raise_on_errors(report: DataFrame) -> DataFrame:
+    """Fail the run when an enabled rule of severity 'error' has failures."""
+    bad = failed_errors(report)
+    if bad:
+        raise QualityError(f"quality rules failed: {[r['rule_id'] for r in bad]}")
+    return report
+
+
 def null_value_report(stg: DataFrame) -> DataFrame:
     """NULL count of every staging column, from one aggregation pass."""
     counts = stg.agg(F.count(F.lit(1)).alias("rows"),

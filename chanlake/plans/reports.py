@@ -107,10 +107,11 @@ def _relations(spark, tables_dir):
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every enabled declared test and store the report as a table."""
+    """Run every enabled declared test, store the report as a table, and fail
+    when an enabled 'error' rule fails."""
     wh, rel = _relations(spark, tables_dir)
     rules = read_table(spark, tables_dir, "quality_rules")
-    return wh.write("quality_report", quality.quality_report(rel, rules))
+    return quality.raise_on_errors(wh.write("quality_report", quality.quality_report(rel, rules)))
 
 
 def unique_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
