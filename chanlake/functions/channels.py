@@ -15,7 +15,7 @@ LAKE_NAME_PATTERNS = (
 
 
 def as_written_name_pattern(image_folder: str = "images") -> str:
-    """The original dimension's literal pattern: it expects the image store's
+    """Compatibility-mode name pattern: it expects the image store's
     folder and backslashes, and its first group is the date, not a name."""
     return image_folder + r"\\(\d{4}-\d{2}-\d{2})\\(.*?)_(\d{4}-\d{2}-\d{2})\.json"
 

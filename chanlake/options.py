@@ -1,7 +1,7 @@
 """Behaviour options.
 
 The default follows the evident intent of the pipeline.  ``AS_WRITTEN``
-reproduces the original pipeline's literal behaviour: only a file's first
+is the compatibility mode for warehouses built by the first loader: only a file's first
 message is stored, channel names are never recovered from lake paths, message
 id alone keys the fact, an empty fact never fills, and nothing is de-duplicated.
 """

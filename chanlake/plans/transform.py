@@ -139,7 +139,8 @@ def build_channel_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_channel_dim_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Channel dimension with the original literal name pattern (no names found)."""
+    """Channel dimension in compatibility mode: its name pattern expects image-store
+    paths, so message lake paths yield no name."""
     return refresh_dim(new_warehouse(spark), _stg(spark, tables_dir), opts_mod.AS_WRITTEN)
 
 
