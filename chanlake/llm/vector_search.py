@@ -25,6 +25,7 @@ SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
 QUERIES_AT_ONCE = 512
 LEAF_ROWS = 256
+LANES = 4  # tasks that share the queries to a shard
 
 
 def usable(vector: Column) -> Column:
@@ -144,13 +145,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor:
 
     Both tables have ``id`` (long) and ``vector`` (array of numbers).  Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller id.  A query never finds rows
-    with its own id, nor vectors of another length.  Unusable vectors take no part.
+    with its own id, nor vectors of another length.  Unusable vectors and rows with a null
+    id take no part.
 
-    Vectors are dealt over shards of about ``shard_rows``, queries over blocks.  Each task
-    searches one shard for blocks of queries, one after another, so memory is bounded.
+    Vectors are dealt over shards of about ``shard_rows``, queries over blocks.  A task builds
+    the tree of a shard and lets blocks of queries pass by it, so memory is bounded.
     """
     def dealt(df: DataFrame, rows: int, name: str) -> DataFrame:
-        good = common.settle(df.where(usable(F.col("vector"))).select("id", F.col("vector").cast("array<double>").alias("vector")), name)
+        good = common.settle(df.where(usable(F.col("vector")) & F.col("id").isNotNull()).select("id", F.col("vector").cast("array<double>").alias("vector")), name)
         parts = -(-good.count() // rows) or 1
         return good.select("id", "vector", F.size("vector").alias("dim"),
                            F.pmod(F.xxhash64("id", F.lit(name)), F.lit(parts)).cast("int").alias("part"))
@@ -159,24 +161,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor:
     blocks = common.settle(_packed(dealt(queries, BLOCK_QUERIES, "search-queries"), ["dim", "part"]), "search-blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        built, tree = None, None
+        tree = None
         for batch in batches:
-            for i in range(batch.num_rows):
-                shard = (batch["dim"][i].as_py(), batch["part"][i].as_py())
-                if shard != built:
-                    data = np.load(io.BytesIO(batch["packed"][i].as_py()))
-                    built, tree = shard, VantageTree(data["ids"], data["vectors"], k)
-                asked = np.load(io.BytesIO(batch["asked"][i].as_py()))
-                asked_ids, asked_vectors = asked["ids"], asked["vectors"]
-                for at in range(0, len(asked_ids), QUERIES_AT_ONCE):
-                    some = asked_ids[at : at + QUERIES_AT_ONCE]
-                    q, ids, score = tree.search(some, asked_vectors[at : at + QUERIES_AT_ONCE], k, factor)
-                    yield pa.RecordBatch.from_arrays([pa.array(some[q]), pa.array(ids), pa.array(score)], ["query_id", "vec_id", "score"])
-
-    # Every block of queries meets every shard of its dimension, ordered so that a tree serves many blocks.
-    asked = blocks.select("dim", F.col("part").alias("block"), F.col("packed").alias("asked"))
-    pairs = shards.join(asked, "dim").repartition("dim", "part", F.col("block") % 4).sortWithinPartitions("dim", "part")
-    found = pairs.select("dim", "part", "packed", "asked").mapInArrow(search, "query_id long, vec_id long, score double")
+            for block, packed in zip(batch["block"], batch["packed"]):
+                data = np.load(io.BytesIO(packed.as_py()))
+                ids, rows = data["ids"], data["vectors"]
+                if block.as_py() < 0:
+                    tree = VantageTree(ids, rows, k)
+                    continue
+                for at in range(0, len(ids), QUERIES_AT_ONCE):
+                    some = ids[at : at + QUERIES_AT_ONCE]
+                    q, found, score = tree.search(some, rows[at : at + QUERIES_AT_ONCE], k, factor)
+                    yield pa.RecordBatch.from_arrays([pa.array(some[q]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"])
+
+    # A shard goes to LANES tasks, each with a part of the blocks: first the shard, then its
+    # blocks.  Only queries are repeated, once per shard.
+    asked = (blocks.select("dim", F.col("part").alias("block"), "packed").join(shards.select("dim", "part"), "dim")
+                   .select("dim", "part", (F.col("block") % LANES).alias("lane"), "block", "packed"))
+    trees = shards.select("dim", "part", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane"), F.lit(-1).alias("block"), "packed")
+    dealt_out = trees.union(asked).repartition("dim", "part", "lane").sortWithinPartitions("dim", "part", "lane", "block")
+    found = dealt_out.select("block", "packed").mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                  .select("query_id", "rank", "vec_id", "score"))
