@@ -65,29 +65,24 @@ class VoteModel:
     labels: np.ndarray
     prior: float
 
-    def _term_vectors(self, texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and weight of all known terms; each kind of term has length one."""
-        rows, cols, values = [], [], []
-        for row, text in enumerate(texts):
-            for index, counts in zip(self.index, terms(text)):
-                known = [(index[t], n) for t, n in counts.items() if t in index]
-                if known:
-                    found, n = np.array(known, np.int64).T
-                    value = (1 + np.log(n)) * self.weight[found]
-                    rows.append(np.full(len(found), row))
-                    cols.append(found)
-                    values.append(value / np.linalg.norm(value))
-        if not rows:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        return np.concatenate(rows), np.concatenate(cols), np.concatenate(values)
+    def known_terms(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes and weights of a text's known terms; each kind of term has length one."""
+        cols, values = [np.empty(0, np.int64)], [np.empty(0)]
+        for index, counts in zip(self.index, terms(text)):
+            known = [(index[t], n) for t, n in counts.items() if t in index]
+            if known:
+                found, n = np.array(known, np.int64).T
+                value = (1 + np.log(n)) * self.weight[found]
+                cols.append(found)
+                values.append(value / np.linalg.norm(value))
+        return np.concatenate(cols), np.concatenate(values)
 
     def project(self, texts: Sequence[bytes | None]) -> np.ndarray:
         """Unit vectors of texts in the latent space; zero if no term is known."""
-        out = np.zeros((len(texts), self.axes.shape[1]))
-        rows, cols, values = self._term_vectors(texts)
-        if len(rows):
-            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-            out[rows[starts]] = np.add.reduceat(self.axes[cols] * values[:, None], starts)
+        out = np.empty((len(texts), self.axes.shape[1]))
+        for row, text in enumerate(texts):  # one by one, since a text may have very many terms
+            cols, values = self.known_terms(text)
+            out[row] = values @ self.axes[cols]
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
     def score(self, texts: Sequence[bytes | None]) -> np.ndarray:
@@ -112,19 +107,23 @@ def fit(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 0) ->
     Without any labelled text, every score is 0.5.
     """
     labels = np.asarray(labels, float)
-    counted = [terms(t) for t in texts]
+    having: tuple[Counter, ...] = (Counter(), Counter(), Counter())  # texts by term
+    for text in texts:
+        for seen, counts in zip(having, terms(text)):
+            seen.update(counts.keys())
     index, weight, size = [], [], 0
-    for kind in range(3):
-        seen = Counter(t for found in counted for t in found[kind])
+    for seen in having:
         kept = sorted((t for t, n in seen.items() if n > 1), key=lambda t: (-seen[t], t))[:MOST_TERMS]
         index.append({t: size + i for i, t in enumerate(kept)})
         weight += [np.log((1 + len(texts)) / seen[t]) + 0.1 for t in kept]
         size += len(kept)
     model = VoteModel(tuple(index), np.array(weight), np.zeros((size, 1)), np.zeros((0, 1)), labels, labels.mean() if len(labels) else 0.5)
-    rows, cols, values = model._term_vectors(texts)
+    found = [model.known_terms(text) for text in texts]
+    rows = np.repeat(np.arange(len(texts)), [len(cols) for cols, _ in found])
     if not len(rows):
         model.labels = labels[:0]
         return model
+    cols, values = map(np.concatenate, zip(*found))
 
     # Randomized subspace iteration; the sparse products go term by term through blocks.
     def times(x: np.ndarray) -> np.ndarray:
