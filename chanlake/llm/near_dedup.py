@@ -5,9 +5,10 @@ over a circle of positions.  A second one, turned by one place for each coordina
 all coordinates of the signature.  Documents that agree in a band of coordinates become
 candidates, and a link counts only if the full shingle sets overlap enough.
 
-Copies with equal sets are represented by one of them.  Within a band, candidates are not
-paired with each other but with pivots, and a pair is compared only while its two documents
-lie in different groups.  So a group of n near copies costs about n comparisons.
+Copies with equal sets are represented by one of them.  Candidates of a band are not paired
+with each other.  Each document is compared with one pivot, which links most of a group.
+Only where a band still holds several groups, documents of different groups are compared if
+they have one of their rarest shingles in common, as any linked pair must.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.llm import common
@@ -29,7 +30,6 @@ PERCENT = 80
 # 40 bands of 6 coordinates miss a pair at similarity 0.8 five times in a million.
 BANDS, ROWS = 40, 6
 CIRCLE_BITS = 20
-FIRST_PIVOTS = 16
 _SEED = 7
 _ODD = np.random.default_rng(_SEED).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,6 +100,47 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, f"key {docs.schema['key'].dataType.simpleString()}, found binary")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Per document the shingles of which it must share one with any other one it is linked to.
+
+    ``sets`` has key, n, group and found.  Returns key, n, group, shingle and place, the
+    shingle's place in the set, counted from 1, when those that the fewest sets have come first.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, found in enumerate(batch["found"]):
+                values = np.frombuffer(found.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.repeat(batch[c][i], len(values)) for c in ("key", "n", "group")], pa.array(values)], ["key", "n", "group", "shingle"])
+
+    kind = sets.schema["key"].dataType.simpleString()
+    rows = sets.mapInArrow(shingles, f"key {kind}, n long, group {kind}, shingle long")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Shingles of one set only come before all others; they are counted and need no row.
+    each = Window.partitionBy("key")
+    place = F.col("n") - F.count("*").over(each) + F.row_number().over(each.orderBy("sets", "shingle"))
+    return (rows.join(counts, "shingle").select("key", "n", "group", "shingle", place.alias("place"))
+                .where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
+
+
+def _pairs_across_groups(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups with a rare shingle in common.
+
+    ``rare`` comes from :func:`_rarest_shingles`.  A shingle's largest group is never paired with
+    itself, only the documents of other groups with all.
+    """
+    by_group = rare.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
+    largest = (by_group.groupBy("shingle").agg(F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups"))
+                       .where("groups > 1").select("shingle", "top"))
+    rows = common.settle(common.join_hot(rare, largest, ["shingle"], "key", "inner"), "near-rare")
+    others = rows.where("group <> top").select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("key", "n", "group", "place")])
+    # The overlap is at most what follows the shared shingle in either set.
+    most = F.least(F.col("n") - F.col("place"), F.col("o_n") - F.col("o_place")) + 1
+    enough = (100 + percent) * most >= percent * (F.col("n") + F.col("o_n"))
+    return (common.join_hot(rows, others, ["shingle"], "key", "inner").where((F.col("group") != F.col("o_group")) & enough)
+                  .select(F.least("key", "o_key").alias("a"), F.greatest("key", "o_key").alias("b")).distinct())
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap by at least ``percent`` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,34 +188,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     nodes = found.select(F.col("node").alias("key")).distinct()
     sets = common.settle(_sets(texts.join(nodes, "key", "left_semi"), words), "near-sets").dropDuplicates(["key"])
 
-    similar_size = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    pairs = (found.where("node <> pivot.node").where(similar_size(F.col("n"), F.col("pivot.n")))
-                  .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
+    similar_size = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
+    pairs = (found.where("node <> pivot.node").where(similar_size)
+                  .groupBy(F.col("node").alias("b")).agg(F.min("pivot.node").alias("a")).select("a", "b"))
     links = common.settle(_linked(pairs, sets, percent), "near-links")
     groups = connected_components(links).checkpoint()
 
-    # Compare what is still apart within a band with more pivots, until all were pivots.
-    open_bands = found.where("size > 2").select("band", "node", "n", "size")
-    pivots = FIRST_PIVOTS
-    while True:
-        placed = (open_bands.drop("group").join(groups.withColumnRenamed("component", "group"), "node", "left")
-                            .withColumn("group", F.coalesce("group", "node")))
-        apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
-        open_bands = common.settle(common.join_hot(placed, apart, ["band"], "node", "inner"), "near-open")
-        most = open_bands.agg(F.max("size")).first()[0]
-        if most is None:
-            break
-        chosen = open_bands.where(F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("size")) < pivots)
-        chosen = chosen.select("band", F.col("node").alias("p"), F.col("n").alias("pn"), F.col("group").alias("pgroup"))
-        pairs = (common.join_hot(open_bands, chosen, ["band"], "node", "inner")
-                       .where("group <> pgroup").where(similar_size(F.col("n"), F.col("pn")))
-                       .select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct())
-        more = common.settle(_linked(pairs, sets, percent), "near-links")
-        links = links.union(more)
-        groups = connected_components(links).checkpoint()
-        if most <= pivots:
-            break
-        pivots *= FIRST_PIVOTS
+    placed = (found.select("band", "node", "n").join(groups.withColumnRenamed("component", "group"), "node", "left")
+                   .withColumn("group", F.coalesce("group", "node")))
+    apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
+    open_nodes = common.join_hot(placed, apart, ["band"], "node", "inner").select(F.col("node").alias("key"), "n", "group").distinct()
+    rare = _rarest_shingles(common.settle(open_nodes, "near-open").join(sets, "key"), percent)
+    links = links.union(common.settle(_linked(_pairs_across_groups(rare, percent), sets, percent), "near-links"))
+    groups = connected_components(links).checkpoint()
 
     named = groups.select(F.col("node").alias("class"), "component")
     return (common.join_hot(member, named, ["class"], "key")
