@@ -38,7 +38,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 
 
 def shard_records(docs: DataFrame, key: str = "doc_id", weights: Sequence[float] = (1.0,) * SHARDS,
-                  rows_per_part: int = 250_000) -> DataFrame:
+                  rows_per_part: int = 50_000) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0.
 
     Slots are numbered in parts: a shard's records are dealt over parts by a hash of
