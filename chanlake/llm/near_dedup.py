@@ -14,7 +14,7 @@ they have one of their rarest shingles in common, as any linked pair must.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from chanlake.llm import common
 from chanlake.operators.components import connected_components
+from chanlake.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
 # 40 bands of 6 coordinates miss a pair at similarity 0.8 five times in a million.
 BANDS, ROWS = 40, 6
 CIRCLE_BITS = 20
+MOST_PAIRS_SENT = 500_000  # up to so many pairs of ids are broadcast
 _SEED = 7
 _ODD = np.random.default_rng(_SEED).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -103,42 +105,62 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Per document the shingles of which it must share one with any other one it is linked to.
 
-    ``sets`` has key, n, group and found.  Returns key, n, group, shingle and place, the
-    shingle's place in the set, counted from 1, when those that the fewest sets have come first.
+    ``sets`` has key and found.  Returns key, n, shingle and place, the shingle's place in the
+    set, counted from 1, when those that the fewest sets have come first.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, found in enumerate(batch["found"]):
+            for key, found in zip(batch["key"], batch["found"]):
                 values = np.frombuffer(found.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.repeat(batch[c][i], len(values)) for c in ("key", "n", "group")], pa.array(values)], ["key", "n", "group", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(key, len(values)), pa.array(values)], ["key", "shingle"])
 
-    kind = sets.schema["key"].dataType.simpleString()
-    rows = sets.mapInArrow(shingles, f"key {kind}, n long, group {kind}, shingle long")
+    rows = sets.mapInArrow(shingles, f"key {sets.schema['key'].dataType.simpleString()}, shingle long")
     counts = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     # Shingles of one set only come before all others; they are counted and need no row.
     each = Window.partitionBy("key")
     place = F.col("n") - F.count("*").over(each) + F.row_number().over(each.orderBy("sets", "shingle"))
-    return (rows.join(counts, "shingle").select("key", "n", "group", "shingle", place.alias("place"))
+    sizes = sets.select("key", (F.octet_length("found") / 8).cast("long").alias("n"))
+    return (rows.join(counts, "shingle").join(sizes, "key").select("key", "n", "shingle", place.alias("place"))
                 .where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
 
 
-def _pairs_across_groups(rare: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups with a rare shingle in common.
-
-    ``rare`` comes from :func:`_rarest_shingles`.  A shingle's largest group is never paired with
-    itself, only the documents of other groups with all.
-    """
-    by_group = rare.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
+def _across_groups(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``rare`` whose shingle several groups have, with ``group`` and ``top``, the largest of these."""
+    rows = _with_group(rare, groups, "key")
+    by_group = rows.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
     largest = (by_group.groupBy("shingle").agg(F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups"))
                        .where("groups > 1").select("shingle", "top"))
-    rows = common.settle(common.join_hot(rare, largest, ["shingle"], "key", "inner"), "near-rare")
+    return common.settle(common.join_hot(rows, largest, ["shingle"], "key", "inner"), "near-rare")
+
+
+def _leading_pairs(rows: DataFrame) -> DataFrame:
+    """Pair each document outside the largest groups with the first one that shares most rare shingles."""
+    others = rows.where("group <> top").select("shingle", "key")
+    leaders = others.groupBy("shingle").agg(F.min("key").alias("leader"))
+    met = common.join_hot(others, leaders, ["shingle"], "key", "inner").where("key <> leader")
+    return (met.groupBy("key", "leader").agg(F.count("*").alias("shared"))
+               .groupBy("key").agg(F.max_by("leader", F.struct("shared", "leader")).alias("a")).select("a", F.col("key").alias("b")))
+
+
+def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups with a rare shingle in common.
+
+    A shingle's largest group is never paired with itself, only the documents of other groups
+    with all.
+    """
     others = rows.where("group <> top").select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("key", "n", "group", "place")])
     # The overlap is at most what follows the shared shingle in either set.
     most = F.least(F.col("n") - F.col("place"), F.col("o_n") - F.col("o_place")) + 1
     enough = (100 + percent) * most >= percent * (F.col("n") + F.col("o_n"))
-    return (common.join_hot(rows, others, ["shingle"], "key", "inner").where((F.col("group") != F.col("o_group")) & enough)
-                  .select(F.least("key", "o_key").alias("a"), F.greatest("key", "o_key").alias("b")).distinct())
+    once = (F.col("group") == F.col("top")) | (F.col("key") < F.col("o_key"))
+    return (common.join_hot(rows, others, ["shingle"], "key", "inner").where((F.col("group") != F.col("o_group")) & once & enough)
+                  .select(F.col("o_key").alias("a"), F.col("key").alias("b")).distinct())
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the group of the document in column ``key``, which may be alone in it."""
+    named = groups.select(F.col("node").alias(key), F.col("component").alias("group"))
+    return rows.join(named, key, "left").withColumn("group", F.coalesce("group", key))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -154,6 +176,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common_n >= percent * (len(both) - common_n))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = broadcast_if_small(common.settle(pairs, "near-pairs"), MOST_PAIRS_SENT)
     of = lambda end, name: sets.select(F.col("key").alias(end), F.col("found").alias(name))
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(compare, f"a {kind}, b {kind}")
@@ -179,28 +202,27 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     member = common.settle(member, "near-members")
     later = member.where("key <> class").select("key")
     banded = (filled.join(later, "key", "left_anti")
-                    .select(F.col("key").alias("node"), "n", F.explode("bands").alias("band")))
+                    .select(F.col("key").alias("node"), F.explode("bands").alias("band")))
 
     crowded = common.settle(
-        banded.groupBy("band").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("size")).where("size > 1"),
+        banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size"),
         "near-bands")
     found = common.settle(common.join_hot(banded, crowded, ["band"], "node", "inner"), "near-candidates")
     nodes = found.select(F.col("node").alias("key")).distinct()
     sets = common.settle(_sets(texts.join(nodes, "key", "left_semi"), words), "near-sets").dropDuplicates(["key"])
 
-    similar_size = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
-    pairs = (found.where("node <> pivot.node").where(similar_size)
-                  .groupBy(F.col("node").alias("b")).agg(F.min("pivot.node").alias("a")).select("a", "b"))
+    pairs = (found.where("node <> pivot").groupBy(F.col("node").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b"))
     links = common.settle(_linked(pairs, sets, percent), "near-links")
     groups = connected_components(links).checkpoint()
 
-    placed = (found.select("band", "node", "n").join(groups.withColumnRenamed("component", "group"), "node", "left")
-                   .withColumn("group", F.coalesce("group", "node")))
+    placed = _with_group(found, groups, "node")
     apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
-    open_nodes = common.join_hot(placed, apart, ["band"], "node", "inner").select(F.col("node").alias("key"), "n", "group").distinct()
-    rare = _rarest_shingles(common.settle(open_nodes, "near-open").join(sets, "key"), percent)
-    links = links.union(common.settle(_linked(_pairs_across_groups(rare, percent), sets, percent), "near-links"))
-    groups = connected_components(links).checkpoint()
+    still = common.join_hot(placed, apart, ["band"], "node", "inner").select(F.col("node").alias("key")).distinct()
+    rare = common.settle(_rarest_shingles(sets.join(still, "key", "left_semi"), percent), "near-rarest")
+    for find_pairs in (_leading_pairs, partial(_remaining_pairs, percent=percent)):
+        more = _linked(find_pairs(_across_groups(rare, groups)), sets, percent)
+        links = links.union(common.settle(more, "near-links"))
+        groups = connected_components(links).checkpoint()
 
     named = groups.select(F.col("node").alias("class"), "component")
     return (common.join_hot(member, named, ["class"], "key")
