@@ -18,6 +18,8 @@ FALSE_WORDS = ["f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0"]
 
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _BLANKS = " \t\n\r\f"
+# A day and a time; the cast alone would also take '2024' or '12:30'.
+_DATE_TIME = r"^[+-]?\d{4,6}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
 
 
 def strip(text: Column) -> Column:
@@ -31,7 +33,7 @@ def valid_bigint(text: Column) -> Column:
 
 
 def valid_timestamp(text: Column) -> Column:
-    return strip(text).try_cast("timestamp").isNotNull()
+    return strip(text).rlike(_DATE_TIME) & strip(text).try_cast("timestamp").isNotNull()
 
 
 def valid_boolean(text: Column) -> Column:
@@ -50,7 +52,7 @@ def to_bigint(text: Column, field: str) -> Column:
 
 
 def to_timestamp(text: Column, field: str) -> Column:
-    parsed = strip(text).try_cast("timestamp")
+    parsed = F.when(strip(text).rlike(_DATE_TIME), strip(text).try_cast("timestamp"))
     return (F.when(text.isNull(), F.lit(None).cast("timestamp"))
             .when(parsed.isNotNull(), parsed)
             .otherwise(_fail(field, "timestamp", text)))

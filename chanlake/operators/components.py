@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanlake import session
+
 # A node may have very many neighbours; its smallest one is repeated and joined in parts.
 SPREAD = 16
 
@@ -26,20 +28,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns ``a`` and ``b``) to the smallest node it reaches.
 
     Returns ``node`` and ``component``.  Loops and repeated edges do no harm.  Runs until
-    nothing changes, and keeps each round's edges in the checkpoint folder.
+    nothing changes.  Each round's edges are written to the shared folder and read back:
+    a checkpoint would keep the estimated sizes of all rounds' joins, multiplied.
     """
-    def settled(pairs: DataFrame) -> tuple[DataFrame, tuple]:
-        kept = pairs.where("a < b").distinct().checkpoint()
+    spark, folder = edges.sparkSession, session.new_work_dir(edges.sparkSession, "components")
+
+    def settled(pairs: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        pairs.where("a < b").distinct().write.parquet(f"{folder}/{name}")
+        kept = spark.read.schema(pairs.schema).parquet(f"{folder}/{name}")
         return kept, tuple(kept.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    stars, before = settled(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    stars, before = settled(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "round-0")
+    turn = 0
     while before[0]:
+        turn += 1
         both = stars.union(stars.select("b", "a"))
         wide = (_nearest(both, "a", "b").where("b > a")
                 .select(F.least("a", "least").alias("a"), "b").distinct())
         near = _nearest(wide, "b", "a")
-        stars, after = settled(near.select("least", "a").union(near.select("least", "b")).toDF("a", "b"))
+        stars, after = settled(near.select("least", "a").union(near.select("least", "b")).toDF("a", "b"), f"round-{turn}")
         if after == before:
             break
         before = after

@@ -37,8 +37,8 @@ def build_fact(stg: DataFrame, dim: DataFrame, dedupe: bool = True,
 
 
 def high_water_mark(target: DataFrame):
-    """The target's largest ``loaded_at`` (None when empty)."""
-    return target.agg(F.max("loaded_at")).first()[0]
+    """The target's largest ``loaded_at`` in microseconds since 1970 UTC (None when empty)."""
+    return target.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
 
 
 def rows_after_mark(stg: DataFrame, mark, null_mark_selects: str = "all") -> DataFrame:
@@ -50,7 +50,7 @@ def rows_after_mark(stg: DataFrame, mark, null_mark_selects: str = "all") -> Dat
     """
     if mark is None:
         return stg if null_mark_selects == "all" else stg.where(F.lit(False))
-    return stg.where(F.col("loaded_at") > F.lit(mark))
+    return stg.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
 
 
 def _key_match(left: DataFrame, right: DataFrame, key) -> F.Column:

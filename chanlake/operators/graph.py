@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from chanlake.operators.components import connected_components
 
 
 def _fresh(df: DataFrame) -> DataFrame:
@@ -25,8 +25,11 @@ def reply_parents(export: DataFrame) -> DataFrame:
              .groupBy("entity_id", "id").agg(F.min("r").alias("r")))
     ids = nodes.select(F.col("entity_id").alias("_e"), F.col("id").alias("_pid"))
     cond = (F.col("entity_id") == F.col("_e")) & (F.col("r") == F.col("_pid"))
-    return nodes.join(ids, cond, "left").select(
+    # Only replies are joined: the others, most rows of a channel, would share one NULL key.
+    replies = nodes.where(F.col("r").isNotNull()).join(ids, cond, "left").select(
         "entity_id", "id", F.when(F.col("_pid").isNotNull(), F.col("r")).alias("parent"))
+    return replies.unionByName(nodes.where(F.col("r").isNull())
+                               .select("entity_id", "id", F.col("r").alias("parent")))
 
 
 def thread_roots(export: DataFrame) -> DataFrame:
@@ -44,9 +47,7 @@ def thread_roots(export: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("dist"),
         F.col("parent").isNull().alias("done")))
     pending = state.where(~F.col("done")).count()
-    for _ in range(MAX_ROUNDS):
-        if pending == 0:
-            break
+    while pending:
         t = state.select(F.col("entity_id").alias("t_e"), F.col("id").alias("t_id"),
                          F.col("anc").alias("t_anc"), F.col("dist").alias("t_dist"),
                          F.col("done").alias("t_done"))
@@ -109,33 +110,24 @@ def forward_nodes(export: DataFrame) -> DataFrame:
 
 
 def forward_components(export: DataFrame) -> DataFrame:
-    """Connected components by minimum-label propagation over undirected edges."""
-    nodes = _fresh(forward_nodes(export))
-    e = forwarded_sources(export).where(F.col("entity_id") != F.col("source_channel_id"))
-    edges = _fresh(e.select(F.col("entity_id").alias("a"), F.col("source_channel_id").alias("b"))
-                   .unionByName(e.select(F.col("source_channel_id").alias("a"),
-                                         F.col("entity_id").alias("b")))
-                   .distinct())
-    labels = nodes.select("channel_id", F.col("channel_id").alias("label"))
-    for _ in range(10_000):
-        offers = (edges.join(labels.withColumnRenamed("channel_id", "a"), "a")
-                  .groupBy(F.col("b").alias("channel_id")).agg(F.min("label").alias("offer")))
-        new = _fresh(labels.join(offers, "channel_id", "left").select(
-            "channel_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        labels = new.select("channel_id", "label")
-        if new.where("changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("channel_id", F.col("label").alias("component_id"),
-                                              "component_size")
+    """Connected components of the undirected forwarding graph, with their sizes."""
+    edges = (forwarded_sources(export).where(F.col("entity_id") != F.col("source_channel_id"))
+             .select(F.col("entity_id").alias("a"), F.col("source_channel_id").alias("b")))
+    found = connected_components(edges).withColumnRenamed("node", "channel_id")
+    labels = _fresh(forward_nodes(export).join(found, "channel_id", "left").select(
+        "channel_id", F.coalesce("component", "channel_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("channel_id", "component_id", "component_size")
 
 
-def forward_pagerank(export: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+def forward_pagerank(export: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                      max_rounds: int = 500) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / W(u) + D/N)
+
+    Runs until no rank changes by more than ``tol`` of itself; raises if
+    ``max_rounds`` do not suffice.
     """
     nodes = _fresh(forward_nodes(export))
     n = nodes.count()
@@ -160,7 +152,7 @@ def forward_pagerank(export: DataFrame, damping: float = 0.85, tol: float = 1e-1
         value = F.lit(base) + damping * F.coalesce("c", F.lit(0.0))
         new = rank.join(contrib, "channel_id", "left").select(
             "channel_id", "dangling", value.alias("rank"),
-            F.abs(value - F.col("rank")).alias("delta"))
+            (F.abs(value - F.col("rank")) / value).alias("delta"))
         # Each round reads the previous ranks twice, so every round is
         # checkpointed; one aggregate gives both the change and the dangling mass.
         new = _fresh(new)
@@ -168,5 +160,5 @@ def forward_pagerank(export: DataFrame, damping: float = 0.85, tol: float = 1e-1
                                               .otherwise(0.0))).first()
         rank, dangling = new.select("channel_id", "dangling", "rank"), stats[1]
         if stats[0] < tol:
-            break
-    return rank.select("channel_id", "rank")
+            return rank.select("channel_id", "rank")
+    raise RuntimeError(f"ranks still change by {stats[0]:.1e} after {max_rounds} rounds")

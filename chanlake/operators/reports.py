@@ -64,6 +64,35 @@ def late_arrivals(stg: DataFrame) -> DataFrame:
                  .alias("max_lag_seconds")))
 
 
+def channel_weekly_growth(fct: DataFrame) -> DataFrame:
+    """Messages and media per channel and UTC week, their growth, and the channel's rank.
+
+    A channel has a row for every week from its first one to the latest of all,
+    with 0 for weeks without messages.  Growth is relative to the week before
+    and NULL where that had none.  Ranks go by messages, then by channel id.
+    """
+    week = F.date_trunc("week", "message_timestamp").cast("date")
+    counts = (fct.where(F.col("channel_id").isNotNull() & F.col("message_timestamp").isNotNull())
+              .groupBy("channel_id", week.alias("week"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.count("media_type").alias("media_messages")))
+    last = counts.agg(F.max("week").alias("last"))
+    weeks = F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week")
+    every = (counts.groupBy("channel_id").agg(F.min("week").alias("first"))
+             .join(F.broadcast(last)).select("channel_id", weeks))  # one row is broadcast
+    filled = every.join(counts, ["channel_id", "week"], "left").fillna(0, ["messages", "media_messages"])
+    by_channel = Window.partitionBy("channel_id").orderBy("week")
+
+    def growth(c: str) -> F.Column:
+        before = F.lag(c).over(by_channel)
+        return F.when(before > 0, (F.col(c) - before) / before)
+
+    by_week = Window.partitionBy("week").orderBy(F.desc("messages"), "channel_id")
+    return filled.select("channel_id", "week", "messages", "media_messages",
+                         growth("messages").alias("message_growth"),
+                         growth("media_messages").alias("media_growth"),
+                         F.row_number().over(by_week).alias("rank"))
+
+
 def top_channels_by_volume(dim: DataFrame, k: int = 10) -> DataFrame:
     """The k channels with most distinct messages (ties by channel id)."""
     order = [F.col("total_messages").desc(), F.col("channel_id").asc()]

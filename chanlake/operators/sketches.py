@@ -4,17 +4,14 @@
   relative standard deviation, well inside a 5% bound.
 * Length quantiles use Spark's Greenwald-Khanna ``percentile_approx`` with
   accuracy 10,000, a rank error of at most n / 10,000.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters per Arrow batch merge, so memory stays bounded however many
-  distinct keys there are; a key's estimate undercounts by at most
-  n / (k + 1) in total, and summaries are summed per key across partitions.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), whose
+  memory is bounded by the number of tracked items.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -45,48 +42,24 @@ def approx_length_quantiles(fct: DataFrame) -> DataFrame:
                     F.col("q")[2].cast("int").alias("p99")))
 
 
-def _misra_gries(k: int):
-    import pandas as pd
-
-    def merge(counts: "pd.Series") -> "pd.Series":
-        # Keep the k largest counters, reduced by the (k+1)-th largest.
-        if len(counts) <= k:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        cut = ordered.iloc[k]
-        kept = ordered.iloc[:k] - cut
-        return kept[kept > 0]
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            summary = merge(summary.add(b["key"].value_counts(), fill_value=0)
-                            .astype("int64"))
-        yield pd.DataFrame({"key": summary.index.astype("int64"),
-                            "est": summary.values.astype("int64")})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.05, error: float = 0.0025,
-                  k: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.05,
+                  error: float = 0.0025) -> DataFrame:
     """Keys holding at least ``support`` of the rows, with estimated counts.
 
     Every key at or above the support is returned; keys below
-    ``support - 2 * error`` are not; estimates undercount by at most
-    ``error * n``.  ``key`` must be a non-null bigint column.
+    ``support - 2 * error`` are not; estimates are off by at most ``error * n``.
     """
-    k = k or int(1 / error)
-    keys = df.select(F.col(key).alias("key"))
-    n = keys.count()
-    summaries = keys.mapInPandas(
-        _misra_gries(k), T.StructType([T.StructField("key", T.LongType()),
-                                       T.StructField("est", T.LongType())]))
-    est = summaries.groupBy("key").agg(F.sum("est").alias("est_rows"))
-    return (est.where(F.col("est_rows") >= F.lit((support - error) * n))
-            .select(F.col("key").alias(key), "est_rows"))
-
-
-def review_sample(fct: DataFrame, fraction: float = 0.01, seed: int | None = 7) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return fct.sample(withReplacement=False, fraction=fraction, seed=seed)
+    most_keys = int(1 / (support - 2 * error)) + 1
+    tracked = max(1024, 2 ** int(8 / error).bit_length())
+    top = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most_keys}, {tracked})").alias("top"))
+    return (top.select("n", F.inline("top"))
+            .where(F.col("count") >= (support - error) * F.col("n"))
+            .select(F.col("item").alias(key), F.col("count").alias("est_rows")))
+
+
+def review_sample(fct: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keep each row with probability ``fraction``, by a hash of its key, so that
+    repeated tasks choose the same rows."""
+    draw = F.pmod(F.xxhash64("channel_id", "message_id", F.lit(seed)), F.lit(1_000_000))
+    return fct.where(draw < round(fraction * 1_000_000))

@@ -1,22 +1,21 @@
-"""Report jobs over the raw table: each builds staging (and, where needed,
-the dimension and fact) and runs one report."""
+"""Report jobs over the raw table.
+
+Each is one lazy plan that parses raw once and writes no table; only the quality
+jobs build and store the dimension and fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.operators import dimension, quality, reports, sketches, staging
+from chanlake.operators import dimension, fact, quality, reports, sketches, staging
 from chanlake.plans.transform import FACT_TABLE, _raw, _stg, full_fact, new_warehouse, refresh_dim
 from chanlake.sources.tables import read_table
 
 
 def _fact(spark, tables_dir):
-    """The message fact over the raw table, with the dimension written first."""
-    stg = _stg(spark, tables_dir)
-    wh = new_warehouse(spark)
-    dim = refresh_dim(wh, stg)
-    return wh.write(FACT_TABLE, full_fact(stg, dim))
+    """The latest version of each message: the fact's rows, without channel names."""
+    return fact.latest_per_key(_stg(spark, tables_dir))
 
 
 def daily_channel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +34,10 @@ def download_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.download_failure_rates(_fact(spark, tables_dir))
 
 
+def channel_weekly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.channel_weekly_growth(_fact(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrivals(_stg(spark, tables_dir))
 
@@ -92,7 +95,9 @@ def approx_top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_messages_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.review_sample(_fact(spark, tables_dir))
+    stg = _stg(spark, tables_dir)
+    chosen = sketches.review_sample(fact.latest_per_key(stg))
+    return fact.join_dim(chosen, dimension.build_dim(stg))
 
 
 # ---------------------------------------------------------------- quality

@@ -20,6 +20,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Of a repeated key in a payload the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -27,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  Only when neither is set, as in local tests, a fresh
-    local folder is created and registered as the checkpoint folder.
+    checkpoint folder).  When neither is set, a local session gets a fresh local
+    folder; a cluster session fails, since its machines would not share one.
     """
     base = spark.conf.get(_CHECKPOINT_KEY, None)
     if not base:
@@ -37,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="chanlake-")
         spark.conf.set(_CHECKPOINT_KEY, base)
     try:

@@ -65,6 +65,18 @@ def _is_object(e: Column) -> Column:
     return F.coalesce(F.ltrim(e).startswith("{"), F.lit(False))
 
 
+def _no_disguised_text(text: Column, is_array: Column) -> Column:
+    """False if an element is a JSON string, though its content starts like an object.
+
+    Only texts that have such a string anywhere are parsed a second time.
+    """
+    suspect = text.rlike(r'"( |\\u0020)*(\{|\\u007[bB])')
+    typed = F.from_json(F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]"))),
+                        "array<struct<id:string>>", STRICT_JSON)
+    objects = F.coalesce(F.forall(typed, lambda e: e.isNotNull()), F.lit(False))
+    return F.when(suspect, objects).otherwise(F.lit(True))
+
+
 def classify(files: DataFrame) -> DataFrame:
     """Add ``status``, ``n_elements`` and ``elements`` to lake file rows.
 
@@ -78,10 +90,13 @@ def classify(files: DataFrame) -> DataFrame:
     with_parse = files.withColumn(
         "_valid", F.when(jl, lines_valid).otherwise(doc_valid)).withColumn(
         "elements", F.when(jl, lines_elements).otherwise(doc_elements))
+    lines = F.filter(F.split(body, "\n"), lambda l: ~l.rlike(r"^\s*$"))
+    undisguised = F.when(jl, F.forall(lines, lambda l: _no_disguised_text(l, F.lit(False)))
+                         ).otherwise(_no_disguised_text(body, body.rlike(r"^\s*\[")))
     valid, elements = F.coalesce(F.col("_valid"), F.lit(False)), F.col("elements")
     status = (F.when(~valid, F.lit(INVALID))
               .when(F.size(elements) == 0, F.lit(EMPTY))
-              .when(~F.forall(elements, _is_object), F.lit(NON_OBJECT))
+              .when(~(F.forall(elements, _is_object) & undisguised), F.lit(NON_OBJECT))
               .otherwise(F.lit(LOADED)))
     return (with_parse.withColumn("status", status)
             .withColumn("n_elements", F.when(valid, F.size(elements).cast("bigint")))

@@ -21,7 +21,7 @@ def publish_in_order(rows: DataFrame, order_col: str, landing_dir: str, chunks:
         order_col) == "timestamp" else F.col(order_col).cast("double")
     keyed = rows.withColumn("_k", key)
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = keyed.approxQuantile("_k", probs, 0.0) if chunks > 1 else []
+    cuts = keyed.approxQuantile("_k", probs, 0.001) if chunks > 1 else []
     bounds = [None] + sorted(set(cuts)) + [None]
     for lo, hi in zip(bounds, bounds[1:]):
         part = keyed
@@ -29,7 +29,7 @@ def publish_in_order(rows: DataFrame, order_col: str, landing_dir: str, chunks:
             part = part.where(F.col("_k") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("_k") <= F.lit(hi))
-        part.drop("_k").coalesce(1).write.mode("append").parquet(landing_dir)
+        part.drop("_k").write.mode("append").parquet(landing_dir)
 
 
 def lake_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -98,7 +98,7 @@ class Warehouse:
         self.ensure_raw()
         rows = raw.select(*RAW_MESSAGES.fieldNames()).withColumn(
             "load_id", F.unix_micros("loaded_at"))
-        cuts = rows.approxQuantile("load_id", [i / chunks for i in range(1, chunks)], 0.0) \
+        cuts = rows.approxQuantile("load_id", [i / chunks for i in range(1, chunks)], 0.001) \
             if chunks > 1 else []
         bounds = [None] + sorted(set(cuts)) + [None]
         for lo, hi in zip(bounds, bounds[1:]):

@@ -45,6 +45,12 @@ def fact_upsert_stream(stream: DataFrame, wh: Warehouse, checkpoint: str):
         names = wh.write("stream_channel_names", seen)
         delta = fact_ops.join_dim(fact_ops.latest_per_key(stg), names)
         target = wh.read("fct_messages")
+        if target is not None:
+            # Loads written at the same time may arrive in any order: the newest one stays.
+            newer = target.select(*[F.col(k).alias(f"_{k}") for k in (*FACT_KEY, "loaded_at")])
+            same = (F.col("channel_id").eqNullSafe(F.col("_channel_id"))
+                    & (F.col("message_id") == F.col("_message_id")))
+            delta = delta.join(newer, same & (F.col("_loaded_at") > F.col("loaded_at")), "left_anti")
         new = delta if target is None else fact_ops.upsert(target, delta, tuple(FACT_KEY))
         wh.write("fct_messages", new.select(*FACT_COLUMNS))
     return _run(stream, checkpoint, handle)
