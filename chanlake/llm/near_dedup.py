@@ -213,7 +213,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
     pairs = (found.where("node <> pivot").groupBy(F.col("node").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b"))
     links = common.settle(_linked(pairs, sets, percent), "near-links")
-    groups = connected_components(links).checkpoint()
+    groups = common.settle(connected_components(links), "near-groups")
 
     placed = _with_group(found, groups, "node")
     apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
@@ -222,7 +222,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     for find_pairs in (_leading_pairs, partial(_remaining_pairs, percent=percent)):
         more = _linked(find_pairs(_across_groups(rare, groups)), sets, percent)
         links = links.union(common.settle(more, "near-links"))
-        groups = connected_components(links).checkpoint()
+        groups = common.settle(connected_components(links), "near-groups")
 
     named = groups.select(F.col("node").alias("class"), "component")
     return (common.join_hot(member, named, ["class"], "key")
