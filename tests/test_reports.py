@@ -8,12 +8,11 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from chanlake import session
 from chanlake.functions import casts
 from chanlake.operators import export as export_rules
 from chanlake.operators import fact, graph, quality, reports, text
 from chanlake.operators.components import connected_components
-from chanlake.plans import export
+from chanlake.plans import export, transform
 from chanlake.schemas import LAKE_FILES, MESSAGE_EXPORT
 from chanlake.sources import images, lake
 from chanlake.sources.warehouse import Warehouse
@@ -140,3 +139,10 @@ def test_older_load_does_not_replace_a_newer_one(spark, scratch):
         wh.publish_raw(wh.stage_raw(rows), n)
         raw_stream.fact_upsert_stream(raw_stream.raw_stream(spark, wh.raw_dir), wh, f"{scratch}/checkpoint")
     assert [r["message_text"] for r in wh.read("fct_messages").collect()] == ["newer"]
+
+
+def test_bad_values_are_reported_as_json(spark, scratch):
+    """The first made-up payload repeats a key; its last value counts."""
+    rows = [(1, '{"id":1,"out":true,"out":"o"}', DAY, "f"), (2, '{"id":"x1"}', DAY, "f"), (3, '{"id":3,"date":"12:30"}', DAY, "f")]
+    spark.createDataFrame(rows, "id long, message_data string, loaded_at timestamp, file_path string").write.parquet(f"{scratch}/raw_messages.parquet")
+    assert rows_of(transform.raw_cast_errors(spark, scratch)) == [(1, "out", '"o"'), (2, "id", '"x1"'), (3, "date", '"12:30"')]
