@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from chanlake import session
+from chanlake.schemas import RAW_MESSAGES
 from chanlake.sources import landing
 from chanlake.sources.tables import read_table
 from chanlake.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from chanlake.streaming import lake_stream, raw_stream
 
 # Sequential landing writes, so the stream sees several batches in order.
 LANDING_CHUNKS = 6
+PRICE_RUNS = 3
 
 
 def lake_landing(spark: SparkSession, tables_dir: str, base: str,
@@ -91,4 +93,17 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               "message_text")
 
 
+def stream_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes over the raw table, streamed in id order.
 
+    Each part of the table is published and then read in a run of its own, which goes on
+    from the checkpoint of the run before.
+    """
+    session.prepare(spark)
+    base = session.new_work_dir(spark, "price-stream")
+    raw = read_table(spark, tables_dir, "raw_messages")
+    for part in landing.parts_in_order(raw, "id", PRICE_RUNS):
+        part.write.mode("append").parquet(f"{base}/raw")
+        arriving = spark.readStream.schema(RAW_MESSAGES).parquet(f"{base}/raw")
+        changes = raw_stream.price_change_stream(arriving, base, f"{base}/checkpoint")
+    return changes

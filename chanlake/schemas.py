@@ -53,6 +53,12 @@ QUALITY_RULES = T.StructType([T.StructField("rule_id", _L), T.StructField("relat
                               T.StructField("column_name", _S), T.StructField("test", _S),
                               T.StructField("severity", _S), T.StructField("enabled", _B)])
 
+IMAGE_PREVIEWS = T.StructType([T.StructField("path", _S), T.StructField("content", T.BinaryType())])
+
+OBJECT_DETECTOR = T.StructType([T.StructField("label_id", _L), T.StructField("label", _S),
+                                T.StructField("size", _L), T.StructField("weights", T.ArrayType(_L)),
+                                T.StructField("bias", _L)])
+
 TABLES = {
     "message_export": MESSAGE_EXPORT,
     "image_lake": IMAGE_LAKE,
@@ -60,6 +66,8 @@ TABLES = {
     "raw_messages": RAW_MESSAGES,
     "watch_urls": WATCH_URLS,
     "quality_rules": QUALITY_RULES,
+    "image_previews": IMAGE_PREVIEWS,
+    "object_detector": OBJECT_DETECTOR,
 }
 
 # Staging view: 19 typed columns.

@@ -14,22 +14,26 @@ from pyspark.sql import functions as F
 from chanlake.schemas import LAKE_FILES
 
 
-def publish_in_order(rows: DataFrame, order_col: str, landing_dir: str, chunks: int) -> None:
-    """Append ``rows`` to ``landing_dir`` in ``chunks`` sequential writes,
-    split at approximate quantiles of ``order_col`` (a timestamp or number)."""
-    key = F.col(order_col).cast("timestamp").cast("double") if dict(rows.dtypes).get(
-        order_col) == "timestamp" else F.col(order_col).cast("double")
-    keyed = rows.withColumn("_k", key)
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = keyed.approxQuantile("_k", probs, 0.001) if chunks > 1 else []
-    bounds = [None] + sorted(set(cuts)) + [None]
+def parts_in_order(rows: DataFrame, order_col: str, chunks: int) -> list[DataFrame]:
+    """``rows`` in up to ``chunks`` parts, split at approximate quantiles of ``order_col``
+    (a timestamp or number)."""
+    key = F.col(order_col)
+    if dict(rows.dtypes)[order_col] == "timestamp":
+        key = key.cast("double")
+    cuts = rows.select(key.cast("double").alias("k")).approxQuantile(
+        "k", [i / chunks for i in range(1, chunks)], 0.001) if chunks > 1 else []
+    bounds = [None, *sorted(set(cuts)), None]
+    parts = []
     for lo, hi in zip(bounds, bounds[1:]):
-        part = keyed
-        if lo is not None:
-            part = part.where(F.col("_k") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("_k") <= F.lit(hi))
-        part.drop("_k").write.mode("append").parquet(landing_dir)
+        after = F.lit(True) if lo is None else key > F.lit(lo)
+        parts.append(rows.where(after if hi is None else after & (key <= F.lit(hi))))
+    return parts
+
+
+def publish_in_order(rows: DataFrame, order_col: str, landing_dir: str, chunks: int) -> None:
+    """Append ``rows`` to ``landing_dir`` in up to ``chunks`` sequential writes."""
+    for part in parts_in_order(rows, order_col, chunks):
+        part.write.mode("append").parquet(landing_dir)
 
 
 def lake_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:

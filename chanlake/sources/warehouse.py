@@ -130,10 +130,11 @@ class Warehouse:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write a complete new version to a hidden folder; returns its path."""
+    def stage(self, name: str, df: DataFrame, by: tuple = ()) -> str:
+        """Write a complete new version, partitioned by the columns ``by``, to a
+        hidden folder; returns its path."""
         staged = f"{self.root}/{name}/_staging-{uuid.uuid4().hex}"
-        df.write.parquet(staged)
+        df.write.partitionBy(*by).parquet(staged)
         return staged
 
     def publish(self, name: str, staged: str) -> str:
@@ -142,7 +143,7 @@ class Warehouse:
         fs.rename(self.spark, staged, target)
         return target
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, by: tuple = ()) -> DataFrame:
         """Overwrite a table in full (stage, then publish) and return the new version."""
-        self.publish(name, self.stage(name, df))
+        self.publish(name, self.stage(name, df, by))
         return self.read(name)

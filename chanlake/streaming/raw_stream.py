@@ -7,13 +7,14 @@ are accepted, as the warehouse accepts late loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions.channels import name_from_path
 from chanlake.operators import fact as fact_ops
-from chanlake.operators import staging
+from chanlake.operators import staging, text
 from chanlake.schemas import FACT_COLUMNS, FACT_KEY
+from chanlake.sources import fs
 from chanlake.sources.warehouse import RAW_WITH_LOAD, Warehouse
 
 
@@ -88,3 +89,50 @@ def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str):
             rows = target.join(rows, cond, "left_anti").unionByName(rows)
         wh.write("first_deliveries", rows)
     return _run(firsts, checkpoint, handle, mode="update")
+
+
+PRICE_CHANGES = ("channel_id long, product string, raw_id long, message_timestamp timestamp, "
+                 "old_price double, new_price double")
+
+
+def _advertised(stg: DataFrame) -> DataFrame:
+    """One row per price of each message that names exactly one product."""
+    message = F.col("message_text")
+    known = F.col("channel_id").isNotNull() & F.col("message_timestamp").isNotNull() & message.isNotNull()
+    products = text.product_names(message)
+    return (stg.where(known & (F.size(products) == 1))
+            .select("channel_id", products[0].alias("product"), "raw_id", "message_timestamp",
+                    F.posexplode(text.prices(message)).alias("pos", "price")))
+
+
+def price_change_stream(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Report each time a channel advertises a product at another price than before.
+
+    Batches must arrive in order of raw ids.  Prices from messages older than the last
+    one count for nothing.  The last price of each product is written per batch, and a
+    repeated batch starts from the prices of the batch before it and replaces its own
+    files, so a restart neither repeats nor loses a change.
+    """
+    spark = stream.sparkSession
+    latest, changes = f"{folder}/latest", f"{folder}/changes"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _advertised(staging.stage_messages(batch, keep_raw_id=True))
+        done = [int(n[6:]) for n in fs.list_names(spark, latest) if n.startswith("batch=")]
+        before = max((n for n in done if n < batch_id), default=None)
+        if before is not None:
+            # The remembered price comes first: its raw id is the smallest.
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{latest}/batch={before}"))
+        in_order = Window.partitionBy("channel_id", "product").orderBy("raw_id", "pos")
+        newest = F.max("message_timestamp").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        counted = (rows.withColumn("newest", newest).where("message_timestamp = newest")
+                   .withColumn("old_price", F.lag("price").over(in_order)).drop("newest").persist())
+        (counted.where("old_price <> price")
+         .select("channel_id", "product", "raw_id", "message_timestamp", "old_price", F.col("price").alias("new_price"))
+         .write.mode("overwrite").parquet(f"{changes}/batch={batch_id}"))
+        last = F.max_by(F.struct("raw_id", "message_timestamp", "pos", "price"), F.struct("raw_id", "pos"))
+        (counted.groupBy("channel_id", "product").agg(last.alias("last")).select("channel_id", "product", "last.*")
+         .write.mode("overwrite").parquet(f"{latest}/batch={batch_id}"))
+        counted.unpersist()
+    _run(stream, checkpoint, handle)
+    return spark.read.schema(PRICE_CHANGES).parquet(f"{changes}/batch=*")
