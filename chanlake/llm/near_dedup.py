@@ -177,9 +177,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = broadcast_if_small(common.settle(pairs, "near-pairs"), MOST_PAIRS_SENT)
-    of = lambda end, name: sets.select(F.col("key").alias(end), F.col("found").alias(name))
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("key"))
+    # Only sets of a pair are shuffled, however many others there are.
+    of = lambda end: F.max(F.when(F.col("key") == F.col(end), F.col("found")))
+    both = sets.join(ends, "key").groupBy("a", "b").agg(of("a").alias("x"), of("b").alias("y"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return both.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -209,7 +212,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         "near-bands")
     found = common.settle(common.join_hot(banded, crowded, ["band"], "node", "inner"), "near-candidates")
     nodes = found.select(F.col("node").alias("key")).distinct()
-    sets = common.settle(_sets(texts.join(nodes, "key", "left_semi"), words), "near-sets").dropDuplicates(["key"])
+    sets = common.settle(_sets(texts.join(nodes, "key", "left_semi"), words), "near-sets")
 
     pairs = (found.where("node <> pivot").groupBy(F.col("node").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b"))
     links = common.settle(_linked(pairs, sets, percent), "near-links")
@@ -218,7 +221,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     placed = _with_group(found, groups, "node")
     apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
     still = common.join_hot(placed, apart, ["band"], "node", "inner").select(F.col("node").alias("key")).distinct()
-    rare = common.settle(_rarest_shingles(sets.join(still, "key", "left_semi"), percent), "near-rarest")
+    apart_sets = sets.join(still, "key", "left_semi").groupBy("key").agg(F.max("found").alias("found"))
+    rare = common.settle(_rarest_shingles(apart_sets, percent), "near-rarest")
     for find_pairs in (_leading_pairs, partial(_remaining_pairs, percent=percent)):
         more = _linked(find_pairs(_across_groups(rare, groups)), sets, percent)
         links = links.union(common.settle(more, "near-links"))
