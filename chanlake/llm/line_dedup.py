@@ -1,6 +1,7 @@
 """Remove passages that repeat anywhere in a collection, by windows of three lines.
 
-Every run of three consecutive lines is hashed.  A window found more than once stays where
+Every run of three consecutive lines is hashed, and so are one or two lines that are long
+enough to be a passage by themselves.  A window found more than once stays where
 it comes first, by document id and position; each later occurrence marks its lines, and
 the marked spans are merged and cut.  Every line removed still stands somewhere earlier.
 """
@@ -21,11 +22,13 @@ def line_windows(text: Column) -> Column:
 
     ``a`` and ``b`` are two hashes of the lines, ``start`` and ``end`` line numbers from 0.
     Lines without a word don't count.  A text with fewer than three lines is one window.
-    A line of at least 50 words is a paragraph and also a window by itself.
+    A line of at least 50 words is also a window by itself, and so are two consecutive
+    lines that have 50 words together.
     """
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
-                        lambda line, i: F.struct(F.rtrim(line).alias("text"), i.alias("i")))
-    filled = F.filter(lines, lambda x: x["text"].rlike(common.WORD))
+                        lambda line, i: F.struct(F.rtrim(line).alias("text"), i.alias("i"),
+                                                 F.regexp_count(line, F.lit(common.WORD)).alias("words")))
+    filled = F.filter(lines, lambda x: x["words"] > 0)
 
     def windows(rows: Column) -> Column:
         hashes = F.struct(F.transform(rows, lambda x: F.xxhash64(F.lit(1), x["text"])).alias("a"),
@@ -38,11 +41,17 @@ def line_windows(text: Column) -> Column:
                 F.xxhash64(F.slice(h["b"], j, WINDOW_LINES)).alias("b"),
                 F.get(rows, j - 1)["i"].alias("start"),
                 F.get(rows, F.least(j + (WINDOW_LINES - 2), F.size(rows) - 1))["i"].alias("end")))
-            long = F.filter(rows, lambda x: F.regexp_count(x["text"], F.lit(common.WORD)) >= PARAGRAPH_WORDS)
+            # A text of two lines is a run already, with the hashes that a pair has.
+            long_pairs = F.filter(F.sequence(F.lit(1), last + 1), lambda j: (F.size(rows) >= WINDOW_LINES) & (
+                F.get(rows, j - 1)["words"] + F.get(rows, j)["words"] >= PARAGRAPH_WORDS))
+            pairs = F.transform(long_pairs, lambda j: F.struct(
+                F.xxhash64(F.slice(h["a"], j, 2)).alias("a"), F.xxhash64(F.slice(h["b"], j, 2)).alias("b"),
+                F.get(rows, j - 1)["i"].alias("start"), F.get(rows, j)["i"].alias("end")))
+            long = F.filter(rows, lambda x: x["words"] >= PARAGRAPH_WORDS)
             alone = F.transform(long, lambda x: F.struct(
                 F.xxhash64(F.lit(3), x["text"]).alias("a"), F.xxhash64(F.lit(4), x["text"]).alias("b"),
                 x["i"].alias("start"), x["i"].alias("end")))
-            return F.concat(run, alone)
+            return F.concat(run, pairs, alone)
 
         return F.when(F.size(rows) > 0, F.transform(F.array(hashes), runs)[0])
 
@@ -74,7 +83,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                       ).otherwise(F.concat(done, F.array(x)))
 
     nothing = F.array().cast("array<struct<start:int,end:int>>")
-    # A document's windows are at most twice as many as its lines, so the set is bounded by a text.
+    # A document's windows are at most three times as many as its lines, so the set is bounded by a text.
     return later.groupBy("key").agg(ordered.alias("spans")).select(
         F.col("key").alias(key), F.aggregate("spans", nothing, merge).alias("spans"))
 

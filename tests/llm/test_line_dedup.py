@@ -12,9 +12,10 @@ def cleaned(docs):
     for doc_id, text in docs.items():
         lines = [(i, line.rstrip(" ")) for i, line in enumerate((text or "").split("\n")) if WORD.search(line)]
         runs = [lines[i : i + 3] for i in range(max(1, len(lines) - 2))] if lines else []
-        runs += [[line] for line in lines if len(WORD.findall(line[1])) >= 50]
+        runs += [lines[i : i + n] for n in (1, 2) for i in range(len(lines) - n + 1)
+                 if sum(len(WORD.findall(line)) for _, line in lines[i : i + n]) >= 50]
         for at, run in enumerate(runs):
-            kind = "alone" if at >= max(1, len(lines) - 2) else "run"
+            kind = "alone" if len(run) == 1 and at >= max(1, len(lines) - 2) else "run"
             window, start = (kind, *(line for _, line in run)), run[0][0]
             found.append((window, doc_id, start, run[-1][0]))
             first[window] = min(first.get(window, (doc_id, start)), (doc_id, start))
@@ -28,7 +29,7 @@ def cleaned(docs):
 def test_equals_a_plain_search(documents):
     rng = random.Random(2)
     passage = "p " * 55
-    lines = [f"line {i}" for i in range(12)] + ["", " ", passage, "line 1  "]
+    lines = [f"line {i}" for i in range(12)] + ["", " ", passage, "line 1  ", "q " * 30, "r " * 20, "s " * 29]
     texts = {i: "\n".join(rng.choices(lines, k=rng.randrange(0, 14))) for i in range(200)}
     found = line_dedup.remove_repeated_lines(documents(list(texts.items()))).select("row.doc_id", "text").collect()
     assert dict(map(tuple, found)) == cleaned(texts)
@@ -44,6 +45,16 @@ def test_passage_shared_by_many_documents_stays_once(documents):
     assert found.where("n_chars <> length(text)").count() == 0
 
 
+def test_two_lines_of_fifty_words_stay_once(documents):
+    """The lines around the passage differ, or there are none."""
+    passage = "a " * 24 + "a\n" + "b " * 25 + "b"  # 25 and 26 words
+    short = "c " * 24 + "c\n" + "d " * 23 + "d"  # 25 and 24 words
+    rows = [(1, f"one\n{passage}\ntwo\n{short}\nthree"), (2, f"four\n{passage}\nfive\n{short}\nsix"), (3, passage),
+            (4, f"{passage}\nseven")]
+    texts = dict(line_dedup.keep_first_passages(documents(rows)).select("doc_id", "text").collect())
+    assert texts == {1: rows[0][1], 2: f"four\nfive\n{short}\nsix", 4: "seven"}
+
+
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     docs = documents(odd_rows)
     kept = line_dedup.keep_first_passages(docs)
