@@ -3,7 +3,9 @@
 For every rule a quantile sketch per language and source describes what is usual there.
 Sketches merge, so a small group borrows the sketch of its language, and a small language
 that of the whole table.  A document fails a rule if its measure lies far above the usual
-spread.  A group without outliers loses nothing, whatever its level is.
+spread.  A group without outliers loses nothing, whatever its level is.  What is usual is
+taken from the better half of a group and from the other sources, so that a source doesn't
+accept its junk for having much of it.
 """
 
 from __future__ import annotations
@@ -91,13 +93,21 @@ def _shares() -> dict[str, Column]:
 def fences(measured: DataFrame) -> DataFrame:
     """The highest accepted value of each rule per ``lang_key`` and ``source_key``.
 
-    A fence lies ``SPREADS`` interquartile ranges above the upper quartile.  It is rounded,
-    so that the sketches' small random error doesn't decide about documents.
+    A fence lies ``SPREADS`` interquartile ranges above the upper quartile.  Junk may reach
+    down to that quartile, so the range counts only as far as it is usual: twice the lower
+    half's, or the median range of the language's sources, of which one can't raise it.
+    A fence is rounded, so that the sketches' small random error doesn't decide about documents.
     """
+    quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
     sketches = (measured.where("n_words > 0").groupBy("lang_key", "source_key")
                         .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in RULES]))
     sketches = common.settle(sketches, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in RULES]]
+    large = F.col("n") >= LEAST_GROUP
+    # Of an even number of ranges, the lower one in the middle counts.
+    ranges = [F.percentile_approx(F.when(large, quantile(F.col(r), 0.75) - quantile(F.col(r), 0.25)), 0.5).alias(f"range_{r}")
+              for r in RULES]
+    merged = [F.sum("n").alias("n"), F.count_if(large).alias("groups"), *ranges,
+              *[F.kll_merge_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in RULES]]
     by_lang = sketches.groupBy("lang_key").agg(*merged)
     overall = sketches.agg(*merged)
     rename = lambda df, prefix: df.select(*[F.col(c).alias(c if c == "lang_key" else prefix + c) for c in df.columns])
@@ -107,8 +117,12 @@ def fences(measured: DataFrame) -> DataFrame:
     def fence(rule: str, spread: float) -> Column:
         sketch = (F.when(F.col("n") >= LEAST_GROUP, F.col(rule))
                    .when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{rule}")).otherwise(F.col(f"all_{rule}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.round(high + SPREADS * F.greatest(high - low, F.lit(spread)), 2).alias(f"most_{rule}")
+        low, middle, high = (quantile(sketch, q) for q in (0.25, 0.5, 0.75))
+        usual = (F.when(F.col("lang_groups") > 1, F.col(f"lang_range_{rule}"))
+                  .when(F.col("all_groups") > 1, F.col(f"all_range_{rule}")))
+        widest = F.greatest(2 * (middle - low), usual, F.lit(spread))  # skips a null
+        upper = F.least(high, middle + widest)
+        return F.round(upper + SPREADS * F.greatest(F.least(high - low, widest), F.lit(spread)), 2).alias(f"most_{rule}")
 
     return every.select("lang_key", "source_key", *[fence(r, s) for r, s in RULES.items()])
 

@@ -51,6 +51,24 @@ def test_thresholds_follow_language_and_source(documents):
     assert len(kept) >= 599
 
 
+def test_source_with_much_junk_keeps_its_rule(documents):
+    """A third of one source is made-up junk; it stands alone, or beside other sources."""
+    rng = random.Random(6)
+    junk = [(i, text_of(rng) + " " + "#" * (150 if i % 3 == 0 else 0), "en", "junk") for i in range(600)]
+    others = [(1000 * k + i, text_of(rng), lang, source) for k, (lang, source) in enumerate([("en", "news"), ("de", "web")], 1)
+              for i in range(300)]
+    for rows in (junk, junk + others[:300], junk + others[300:]):
+        kept = {r["doc_id"] for r in quality_rules.keep_good_documents(documents(rows)).collect()}
+        assert kept == {i for i, *_ in rows if i >= 1000 or i % 3}
+
+
+def test_range_that_all_sources_share_is_usual(documents):
+    """A third of the documents has some symbols, in each source."""
+    rng = random.Random(7)
+    rows = [(i, text_of(rng) + " " + "#" * (50 if i % 3 == 0 else 0), "en", f"source {i % 2}") for i in range(600)]
+    assert quality_rules.keep_good_documents(documents(rows)).count() == 600
+
+
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     docs = documents(odd_rows)
     judged = quality_rules.judge_documents(docs)
