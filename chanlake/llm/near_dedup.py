@@ -243,6 +243,17 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", **options) -> D
     return docs.join(dropped, key, "left_anti").select(*docs.columns)
 
 
+def drop_repeated_rows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of those with equal key and equal text, columns unchanged.
+
+    Rows with a null key all stay.
+    """
+    named = docs.where(docs[key].isNotNull())
+    if named.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        return docs
+    return common.settle(named.dropDuplicates([key, text]).union(docs.where(docs[key].isNull())), "near-rows")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies over all documents, by shingles of four words."""
     docs = common.read(spark, tables_dir, "documents").select("doc_id", "text")

@@ -26,8 +26,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.keep_one_of_each_group(docs)
+    """Keep one document of each group of near copies, and one row of a document loaded repeatedly."""
+    return near_dedup.keep_one_of_each_group(near_dedup.drop_repeated_rows(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
