@@ -30,8 +30,8 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50  # a phrase goes if a longer one has so large a part of its occurrences
 PHRASES = 2000
 SCALE = 1_000_000
-RANGE_BYTES = 16 << 20  # texts per range of prefixes
-WORDS_AT_ONCE = 3_000_000
+RANGE_BYTES = 8 << 20  # texts per range of prefixes
+WORDS_AT_ONCE = 1_000_000
 CHUNK_BYTES = 4 << 20
 SALTS = 64
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
