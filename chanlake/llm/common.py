@@ -10,6 +10,8 @@ from chanlake import session
 # A word is a run of characters other than space, tab, line feeds and returns.
 WORD = r"[^\x20\x09-\x0D]+"
 _GAP = r"[\x20\x09-\x0D]+"
+# Bits of one of Spark's bitmaps, and how many of them make a filter of keys.
+_BITMAP, _BITMAPS = 32768, 128
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,19 @@ def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], by: str, how: s
     salt = F.pmod(F.xxhash64(by), F.lit(spread)).cast("int")
     salted = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return rows.withColumn("_salt", salt).join(salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def likely_keys(rows: DataFrame, key: str, keys: DataFrame, hit: bool = True) -> DataFrame:
+    """The rows whose ``key`` may be in the only column of ``keys``, found without a shuffle of rows.
+
+    A bitmap of hashed keys goes to every task; its size is fixed (half a megabyte).  No row with one of
+    the keys is missed, but a few others pass.  With ``hit`` false, all the other rows.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(_BITMAP * _BITMAPS))
+    bits = (keys.select(place(keys[keys.columns[0]]).alias("at"))
+                .groupBy(F.floor(F.col("at") / _BITMAP).alias("_map")).agg(F.bitmap_construct_agg(F.col("at") % _BITMAP).alias("_bits")))
+    placed = rows.withColumn("_at", place(rows[key])).withColumn("_map", F.floor(F.col("_at") / _BITMAP))
+    at = F.col("_at") % _BITMAP
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (at % 8 + 1).cast("int"))) != 0, F.lit(False))
+    return placed.join(F.broadcast(bits), "_map", "left").where(found if hit else ~found).select(*[F.col(f"`{c}`") for c in rows.columns])
