@@ -31,6 +31,7 @@ COVERED_PERCENT = 50  # a phrase goes if a longer one has so large a part of its
 PHRASES = 2000
 SCALE = 1_000_000
 RANGE_BYTES = 8 << 20  # texts per range of prefixes
+RANGES_TOGETHER = 64  # frequent phrases are few, so so many ranges exchange parts as one
 WORDS_AT_ONCE = 1_000_000
 CHUNK_BYTES = 4 << 20
 SALTS = 64
@@ -261,7 +262,7 @@ def _frequent(counts: Transducer, least: int) -> Transducer:
     return _summed(counts.words, every[:, weight >= least], weight[weight >= least])
 
 
-def _parts(counts: Transducer, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+def _parts(counts: Transducer, ranges: int, together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """What a range needs to score its phrases.
 
     Returns the distinct parts, their ranges, the largest count of a longer phrase that ends
@@ -279,7 +280,7 @@ def _parts(counts: Transducer, ranges: int) -> tuple[np.ndarray, np.ndarray, np.
     longest = np.zeros(len(code), np.int64)
     places = np.split(where, 4)
     np.maximum.at(longest, places[1][three], weight[three])
-    return parts, prefix_range(counts.words, parts, ranges), longest, places
+    return parts, prefix_range(counts.words, parts, ranges) // together, longest, places
 
 
 def compose(asked: Transducer, counts: Transducer) -> tuple[np.ndarray, np.ndarray]:
@@ -293,7 +294,7 @@ def compose(asked: Transducer, counts: Transducer) -> tuple[np.ndarray, np.ndarr
     return at, weight[at]
 
 
-def _count_phrases(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, DataFrame]:
+def _count_phrases(docs: DataFrame, least: int, ranges: int, together: int) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases with the counts of their parts, and the words of each language."""
     def unite(lang, part, rows):
         whole, waiting, size = [], [], 0
@@ -304,13 +305,16 @@ def _count_phrases(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame,
                 whole, waiting, size = [union(whole + waiting)], [], 0
         counts = union(whole + waiting)
         paths, weight = counts.paths()
-        yield _row(lang, part, _COUNTS, int(weight[paths[1] == 0].sum()), _frequent(counts, least).pack())
+        yield _row(lang, part // together, _COUNTS, int(weight[paths[1] == 0].sum()), _frequent(counts, least).pack())
+
+    def widen(lang, part, rows):
+        yield _row(lang, part, _COUNTS, 0, union([Transducer.unpack(packed) for _, packed in rows]).pack())
 
     def ask(batches):
         for batch in batches:
             for lang, part, packed in zip(batch["lang"].to_pylist(), batch["range"].to_pylist(), batch["packed"]):
                 counts = Transducer.unpack(packed.as_py())
-                parts, of, longest, _ = _parts(counts, ranges)
+                parts, of, longest, _ = _parts(counts, ranges, together)
                 for to in np.unique(of):
                     yield _row(lang, int(to), part, 0, Transducer.build(counts.words, parts[:, of == to], longest[of == to]).pack())
 
@@ -327,7 +331,7 @@ def _count_phrases(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame,
     def gather(lang, part, rows):
         counts = Transducer.unpack(next(rows)[1])
         longest = _unpack(next(rows)[1])[0].astype(np.int64)
-        parts, of, _, places = _parts(counts, ranges)
+        parts, of, _, places = _parts(counts, ranges, together)
         found = np.zeros(parts.shape[1], np.int64)
         for sender, packed in rows:
             found[of == sender] = _unpack(packed)[0]
@@ -347,10 +351,11 @@ def _count_phrases(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame,
         numbers = [weight[phrase][keep], *[found[p][keep] for p in places]]
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text), pa.string()), text, *map(pa.array, numbers)], ["lang", "phrase", "a", "l1", "r1", "l2", "r2"])
 
-    counts = common.settle(_per_range(_shard_counts(docs, ranges), unite, _ROW), "phrase-counts")
+    united = common.settle(_per_range(_shard_counts(docs, ranges), unite, _ROW), "phrase-ranges")
+    counts = common.settle(_per_range(united, widen, _ROW), "phrase-counts")
     answers = _per_range(counts.union(counts.mapInArrow(ask, _ROW)), answer, _ROW)
     scored = _per_range(counts.union(answers), gather, "lang string, phrase string, a long, l1 long, r1 long, l2 long, r2 long")
-    return scored, counts.groupBy("lang").agg(F.sum("total").alias("n"))
+    return scored, united.groupBy("lang").agg(F.sum("total").alias("n"))
 
 
 def cut_score(whole: str, left: str, right: str) -> Column:
@@ -362,17 +367,19 @@ def cut_score(whole: str, left: str, right: str) -> Column:
                   f"div (cast({left} as decimal(18)) * cast({right} as decimal(18)))")
 
 
-def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST_COUNT, most: int = PHRASES) -> DataFrame:
+def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST_COUNT, most: int = PHRASES,
+                 range_bytes: int = RANGE_BYTES, together: int = RANGES_TOGETHER) -> DataFrame:
     """Each language's ``most`` best phrases of two or three words.
 
     Returns lang, rank, phrase, a (its count), l and r (counts of its parts), n (all words of
     the language) and score.  The parts are those of the cut with the lowest score.  Phrases do not
     reach over punctuation or line ends.  Null languages count as ``und``, null and blank
-    texts have no words.  Repeated rows all count.
+    texts have no words.  Repeated rows all count.  Phrases are counted in ranges of about
+    ``range_bytes`` of text, and frequent ones scored in ranges ``together`` times as wide.
     """
     rows = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), F.coalesce(docs[text], F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found, words = _count_phrases(rows, least, -(-size // RANGE_BYTES) or 1)
+    found, words = _count_phrases(rows, least, -(-size // range_bytes) or 1, together)
     cuts = found.withColumn("cut1", cut_score("a", "l1", "r1")).withColumn("cut2", cut_score("a", "l2", "r2"))
     first = F.col("cut1") <= F.col("cut2")
     scored = cuts.select("lang", "phrase", "a", F.when(first, F.col("l1")).otherwise(F.col("l2")).alias("l"),

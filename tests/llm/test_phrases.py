@@ -38,12 +38,13 @@ def test_phrases_equal_plain_counts(documents, monkeypatch, ranges, at_once):
     words = ["New", "york", "the", "of", "Ärzte", "a\x01b", "\x00", "ሠላም", "one,two", "end.", "x", "y", "z:", "w\n", "q\tr"]
     texts = [" ".join(rng.choices(words, weights=range(1, 16), k=rng.randrange(60))) for _ in range(400)]
     docs = [(t, rng.choice(["en", "de", None, ""])) for t in texts] + [(None, "en"), ("", None), (" \n. ", "fr"), ("new york city. " * 500, "en")]
-    monkeypatch.setattr(phrases, "RANGE_BYTES", sum(len((t or "").encode()) for t, _ in docs) // ranges)
+    size = sum(len((t or "").encode()) for t, _ in docs)
     monkeypatch.setattr(phrases, "WORDS_AT_ONCE", at_once)
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 300)
     table = documents([(i, t, lang, "web") for i, (t, lang) in enumerate(docs)])
     for most in (2000, 5):
-        found = {(r["lang"], r["rank"]): (r["phrase"], r["a"], r["l"], r["r"], r["n"], r["score"]) for r in phrases.collocations(table, most=most).collect()}
+        found = {(r["lang"], r["rank"]): (r["phrase"], r["a"], r["l"], r["r"], r["n"], r["score"]) for r in 
+                 phrases.collocations(table, most=most, range_bytes=size // ranges, together=3).collect()}
         assert found == plain_phrases(docs, most) and found
 
 
