@@ -109,20 +109,34 @@ def _lists(index: DataFrame) -> DataFrame:
     Lists go by size, so a model is never larger.
     """
     order = Window.partitionBy("shingle").orderBy("n", "place", "set")
-    before, after = F.lag("set").over(order), F.lead("set").over(order)
+    before, after = F.lag(F.struct("set", "n", "place")).over(order), F.lead("set").over(order)
     # Equal sets of several tasks follow each other.
     return (index.withColumns({"model": before, "next": after}).where("model is not null or next is not null").drop("next")
-                 .where("model is null or model <> set"))
+                 .where("model is null or model.set <> set"))
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """One row (set, found) per different set, with all its shingles."""
+def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, percent: int) -> Column:
+    """Whether two sets can be similar if these are the places of their first common shingle."""
+    missing = place + other_place - 2  # shingles that only one of the two has
+    return ((100 + percent) * missing <= (100 - percent) * (n + other_n)) & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
+
+
+def _sets(texts: DataFrame, prints: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The sets (set, found) in ``pairs``, with all shingles, from one text each; some others may be there.
+
+    ``prints`` has key and print per document.
+    """
+    asked = common.settle(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "join-listed")
+    keys = (common.likely_keys(prints, "print", asked).join(asked, F.col("print") == F.col("set"), "left_semi")
+                  .groupBy("print").agg(F.min("key").alias("key")).select("key"))
+    texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py(), words) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(map(_print, found), pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())], ["set", "found"])
 
-    return texts.select("text").mapInArrow(sets, "set binary, found binary")
+    return common.settle(texts.select("text").mapInArrow(sets, "set binary, found binary"), "join-sets")
 
 
 def _similar(common_n: int, a: int, b: int, percent: int) -> bool:
@@ -153,11 +167,11 @@ def _models(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(compare, "a binary, b binary, more binary, less binary")
 
 
-def _derived_links(pairs: DataFrame, models: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _derived_links(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     """The similar ones of the pairs (a, b).
 
-    The sets of a's model and of b meet once.  For all a with that model, the overlap with b
-    follows from the model's and from what a has more and less.
+    ``pairs`` has a's model as ``base``, and what a has ``more`` and ``less``; ``met`` has the sets of
+    each base and b, once.  For all a with that model, the overlap with b follows.
     """
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,12 +187,7 @@ def _derived_links(pairs: DataFrame, models: DataFrame, sets: DataFrame, percent
                     links.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    nothing = F.lit(b"")
-    asked = common.settle(pairs.join(models.select(F.col("b").alias("a"), F.col("a").alias("base"), "more", "less"), "a", "left")
-                               .select(F.coalesce("base", "a").alias("base"), "b", "a", F.coalesce("more", nothing).alias("more"),
-                                       F.coalesce("less", nothing).alias("less")), "join-asked")
-    met = _with_sets(asked.select(F.col("base").alias("a"), "b").distinct(), sets).withColumnRenamed("a", "base")
-    rows = met.unionByName(asked, allowMissingColumns=True)
+    rows = met.withColumnRenamed("a", "base").unionByName(pairs, allowMissingColumns=True)
     return rows.repartition("base", "b").sortWithinPartitions("base", "b", "a").mapInArrow(derive, "a binary, b binary")
 
 
@@ -200,9 +209,7 @@ def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFram
     def meet(left: Column, right: Column) -> DataFrame:
         a = rows.where(left).select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("set", "n", "place", "group")])
         b = rows.where(right)
-        before = F.col("a_place") + F.col("place") - 2  # n-grams that only one of the two has
-        fits = ((100 + percent) * before <= (100 - percent) * (F.col("a_n") + F.col("n"))) & (
-            100 * F.least("a_n", "n") >= percent * F.greatest("a_n", "n"))
+        fits = _may_fit(F.col("n"), F.col("a_n"), F.col("place"), F.col("a_place"), percent)
         return common.join_hot(b, a, ["shingle"], "set", "inner").where((F.col("a_group") != F.col("group")) & fits).select(
             F.least("a_set", "set").alias("a"), F.greatest("a_set", "set").alias("b"))
 
@@ -225,18 +232,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     lists = common.settle(_lists(_index(named, _levels(sketches), words, percent)), "join-lists")
 
     # A set's model is the one that comes before it in most lists.
-    chosen = (lists.where("model is not null").groupBy("set", "model").agg(F.count("*").alias("lists"))
-                   .groupBy("set").agg(F.max_by("model", F.struct("lists", "model")).alias("a")).select("a", F.col("set").alias("b")))
+    first = F.min(F.struct(F.col("place") + F.col("model.place"), "n", "place", "model"))
+    chosen = (lists.where("model is not null").groupBy("set", F.col("model.set").alias("a")).agg(F.count("*").alias("lists"), first.alias("first"))
+                   .where(_may_fit(F.col("first.n"), F.col("first.model.n"), F.col("first.place"), F.col("first.model.place"), percent))
+                   .groupBy("set").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", F.col("set").alias("b")))
     chosen = common.settle(chosen, "join-chosen")
-    listed = lists.select("set").distinct()
-    of_set = (common.likely_keys(rows.where("key is not null"), "print", listed).groupBy("print").agg(F.min("key").alias("key")))
-    needed = common.settle(of_set.join(listed, F.col("print") == F.col("set"), "left_semi").select("key"), "join-needed")
-    texts_of = common.likely_keys(named, "key", needed)
-    sets = common.settle(_sets(texts_of, words).dropDuplicates(["set"]), "join-sets")
-
-    models = common.settle(_models(chosen, sets, percent), "join-models")
+    prints = rows.where("key is not null and print is not null").select("key", "print")
+    models = common.settle(_models(chosen, _sets(named, prints, chosen, words), percent), "join-models")
     groups = common.settle(connected_components(models.select("a", "b")), "join-groups")
-    more = _derived_links(_pairs_across(lists, groups, percent), models, sets, percent)
+
+    pairs = _pairs_across(lists, groups, percent).join(models.select(F.col("b").alias("a"), F.col("a").alias("base"), "more", "less"), "a", "left")
+    pairs = common.settle(pairs.select(F.coalesce("base", "a").alias("base"), "b", "a", *[F.coalesce(c, F.lit(b"")).alias(c) for c in ("more", "less")]), "join-pairs")
+    met = pairs.select(F.col("base").alias("a"), "b").distinct()
+    more = _derived_links(pairs, _with_sets(met, _sets(named, prints, met, words)), percent)
     links = models.select("a", "b").union(common.settle(more, "join-links"))
     groups = common.settle(connected_components(links), "join-groups")
 
