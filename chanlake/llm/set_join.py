@@ -28,8 +28,9 @@ from chanlake.operators.components import connected_components
 
 WORDS = 5
 PERCENT = 80
-COUNTER_BITS, SLICE_BITS = 22, 18  # n-grams are counted by hash, in tables of fixed size
+COUNTER_BITS, SLICE_BITS = 24, 18  # n-grams are counted by hash, in tables of fixed size
 _SLICE = 1 << SLICE_BITS
+MOST_MET = 1000  # sets that one task compares with the same model
 
 
 def _print(found: np.ndarray) -> bytes:
@@ -104,15 +105,15 @@ def _index(texts: DataFrame, levels: np.ndarray, words: int, percent: int) -> Da
 
 
 def _lists(index: DataFrame) -> DataFrame:
-    """The index without sets that are alone in a list, and with ``model``: the set before in its list.
+    """The index without sets that are alone in a list, with the set before in its list as model.
 
     Lists go by size, so a model is never larger.
     """
     order = Window.partitionBy("shingle").orderBy("n", "place", "set")
-    before, after = F.lag(F.struct("set", "n", "place")).over(order), F.lead("set").over(order)
+    before = {f"model_{c}": F.lag(c).over(order) for c in ("set", "n", "place")}
     # Equal sets of several tasks follow each other.
-    return (index.withColumns({"model": before, "next": after}).where("model is not null or next is not null").drop("next")
-                 .where("model is null or model.set <> set"))
+    return (index.withColumns(before | {"next": F.lead("set").over(order)}).where("model_set is not null or next is not null").drop("next")
+                 .where("model_set is null or model_set <> set"))
 
 
 def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, percent: int) -> Column:
@@ -126,7 +127,7 @@ def _sets(texts: DataFrame, prints: DataFrame, pairs: DataFrame, words: int) ->
 
     ``prints`` has key and print per document.
     """
-    asked = common.settle(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "join-listed")
+    asked = common.settle(pairs.select(F.explode(F.array("base", "b")).alias("set")).distinct(), "join-listed")
     keys = (common.likely_keys(prints, "print", asked).join(asked, F.col("print") == F.col("set"), "left_semi")
                   .groupBy("print").agg(F.min("key").alias("key")).select("key"))
     texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
@@ -143,52 +144,64 @@ def _similar(common_n: int, a: int, b: int, percent: int) -> bool:
     return 100 * common_n >= percent * (a + b - common_n)
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) with both sets as ``x`` and ``y``; each set is sent once per pair."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set"))
-    of = lambda end: F.max(F.when(F.col("set") == F.col(end), F.col("found")))
-    return ends.join(sets, "set").groupBy("a", "b").agg(of("a").alias("x"), of("b").alias("y"))
+def _salted(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (base, b, ...) with a ``salt`` that splits the sets of a base that has very many."""
+    hot = pairs.groupBy("base").agg(F.ceil(F.count("*") / MOST_MET).alias("salts")).where("salts > 1")
+    return common.settle(pairs.join(hot, "base", "left").withColumn("salt", F.pmod(F.xxhash64("b"), F.coalesce("salts", F.lit(1)))).drop("salts"), "join-pairs")
+
+
+def _meetings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of salted pairs (base, salt, b): the base's own with a null ``b``, then that of each b."""
+    bases, others = pairs.select("base", "salt").distinct(), pairs.select("base", "salt", "b").distinct()
+    return (bases.join(sets, F.col("base") == F.col("set")).select("base", "salt", F.lit(None).cast("binary").alias("b"), "found")
+                 .union(others.join(sets, F.col("b") == F.col("set")).select("base", "salt", "b", "found")))
 
 
 def _models(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The similar ones of the pairs (a: model, b: set), with what b has more and less."""
+    """The similar ones of the salted pairs (base: model, b), with what b has ``more`` and ``less``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            more, less = [], []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
-                extra = np.setdiff1d(y, x, assume_unique=True)
-                close = _similar(len(y) - len(extra), len(x), len(y), percent)
-                more.append(extra.tobytes() if close else None)
-                less.append(np.setdiff1d(x, y, assume_unique=True).tobytes() if close else None)
-            rows = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(more, pa.binary()), pa.array(less, pa.binary())], ["a", "b", "more", "less"])
-            yield rows.filter(rows["more"].is_valid())
+            rows = []
+            for base, b, found in zip(batch["base"].to_pylist(), batch["b"].to_pylist(), batch["found"]):
+                found = np.frombuffer(found.as_py(), np.uint64)
+                if b is None:
+                    own = found
+                    continue
+                more = np.setdiff1d(found, own, assume_unique=True)
+                if _similar(len(found) - len(more), len(own), len(found), percent):
+                    rows.append((base, b, more.tobytes(), np.setdiff1d(own, found, assume_unique=True).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in range(4)], ["base", "b", "more", "less"])
 
-    return _with_sets(pairs, sets).mapInArrow(compare, "a binary, b binary, more binary, less binary")
+    rows = _meetings(pairs, sets).repartition("base", "salt").sortWithinPartitions("base", "salt", "b")
+    return rows.select("base", "b", "found").mapInArrow(compare, "base binary, b binary, more binary, less binary").dropDuplicates(["b"])
 
 
-def _derived_links(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+def _derived_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The similar ones of the pairs (a, b).
 
-    ``pairs`` has a's model as ``base``, and what a has ``more`` and ``less``; ``met`` has the sets of
-    each base and b, once.  For all a with that model, the overlap with b follows.
+    The salted ``pairs`` have a's model as ``base``, and what a has ``more`` and ``less``.  Each base
+    meets b once.  For all a with that model, the overlap with b follows.
     """
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for base, b, a, more, less, x, y in zip(*[batch[c].to_pylist() for c in ("base", "b", "a", "more", "less", "x", "y")]):
-                if a is None:  # comes before the sets with this model
-                    other = np.frombuffer(y, np.uint64)
-                    size, overlap = len(x) // 8, len(np.intersect1d(np.frombuffer(x, np.uint64), other, assume_unique=True))
+            for b, a, more, less, found in zip(*[batch[c] for c in ("b", "a", "more", "less", "found")]):
+                if found.is_valid:
+                    found = np.frombuffer(found.as_py(), np.uint64)
+                    if b.is_valid:
+                        other, overlap = found, len(np.intersect1d(own, found, assume_unique=True))
+                    else:
+                        own = found
                     continue
-                more, less = np.frombuffer(more, np.uint64), np.frombuffer(less, np.uint64)
-                own = overlap + len(np.intersect1d(more, other, assume_unique=True)) - len(np.intersect1d(less, other, assume_unique=True))
-                if _similar(own, size + len(more) - len(less), len(other), percent):
-                    links.append((a, b))
+                more, less = (np.frombuffer(v.as_py(), np.uint64) for v in (more, less))
+                common_n = overlap + len(np.intersect1d(more, other, assume_unique=True)) - len(np.intersect1d(less, other, assume_unique=True))
+                if _similar(common_n, len(own) + len(more) - len(less), len(other), percent):
+                    links.append((a.as_py(), b.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    rows = met.withColumnRenamed("a", "base").unionByName(pairs, allowMissingColumns=True)
-    return rows.repartition("base", "b").sortWithinPartitions("base", "b", "a").mapInArrow(derive, "a binary, b binary")
+    rows = _meetings(pairs, sets).unionByName(pairs, allowMissingColumns=True)
+    return (rows.repartition("base", "salt").sortWithinPartitions("base", "salt", "b", "a")
+                .select("b", "a", "more", "less", "found").mapInArrow(derive, "a binary, b binary"))
 
 
 def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -206,15 +219,23 @@ def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFram
     rows = common.settle(common.join_hot(rows, tops, ["shingle"], "set", "inner")
                                .withColumns({"early": early, "other": F.col("group") != F.col("top")}).drop("top"), "join-apart")
 
-    def meet(left: Column, right: Column) -> DataFrame:
+    def meet(left: Column, right: Column, left_early: Column) -> DataFrame:
         a = rows.where(left).select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("set", "n", "place", "group")])
         b = rows.where(right)
         fits = _may_fit(F.col("n"), F.col("a_n"), F.col("place"), F.col("a_place"), percent)
-        return common.join_hot(b, a, ["shingle"], "set", "inner").where((F.col("a_group") != F.col("group")) & fits).select(
-            F.least("a_set", "set").alias("a"), F.greatest("a_set", "set").alias("b"))
+        once = ~(F.col("other") & F.col("early") & left_early) | (F.col("a_set") < F.col("set"))
+        least = F.col("a_set") < F.col("set")
+        ends = [F.when(least, F.col(f"a_{c}")).otherwise(F.col(c)) for c in ("set", "n", "place")]
+        ends += [F.when(least, F.col(c)).otherwise(F.col(f"a_{c}")) for c in ("set", "n", "place")]
+        return (common.join_hot(b, a, ["shingle"], "set", "inner").where((F.col("a_group") != F.col("group")) & fits & once)
+                      .select(*[e.alias(c) for e, c in zip(ends, ("a", "a_n", "a_place", "b", "b_n", "b_place"))]))
 
-    some = F.col("other") & F.col("early")
-    return meet(some, F.lit(True)).union(meet(F.col("other") & ~F.col("early"), ~F.col("other") & F.col("early"))).distinct()
+    early, other = F.col("early"), F.col("other")
+    met = meet(other & early, F.lit(True), F.lit(True)).union(meet(other & ~early, ~other & early, F.lit(False)))
+    # Up to their last common place the shingles in common are counted; behind it all may be.
+    pairs = met.groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared"), F.max("a_place").alias("i"), F.max("b_place").alias("j"))
+    most = F.col("shared") + F.least(F.col("a_n") - F.col("i"), F.col("b_n") - F.col("j"))
+    return pairs.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -232,20 +253,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     lists = common.settle(_lists(_index(named, _levels(sketches), words, percent)), "join-lists")
 
     # A set's model is the one that comes before it in most lists.
-    first = F.min(F.struct(F.col("place") + F.col("model.place"), "n", "place", "model"))
-    chosen = (lists.where("model is not null").groupBy("set", F.col("model.set").alias("a")).agg(F.count("*").alias("lists"), first.alias("first"))
-                   .where(_may_fit(F.col("first.n"), F.col("first.model.n"), F.col("first.place"), F.col("first.model.place"), percent))
-                   .groupBy("set").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", F.col("set").alias("b")))
-    chosen = common.settle(chosen, "join-chosen")
+    places = F.min(F.struct((F.col("place") + F.col("model_place")).alias("both"), "n", "model_n", "place", "model_place"))
+    fits = _may_fit(*[F.col(f"at.{c}") for c in ("n", "model_n", "place", "model_place")], percent)
+    chosen = (lists.where("model_set is not null").groupBy("set", "model_set").agg(F.count("*").alias("lists"), places.alias("at")).where(fits)
+                   .groupBy("set").agg(F.max_by("model_set", F.struct("lists", "model_set")).alias("base")))
+    chosen = _salted(chosen.select("base", F.col("set").alias("b")))
     prints = rows.where("key is not null and print is not null").select("key", "print")
     models = common.settle(_models(chosen, _sets(named, prints, chosen, words), percent), "join-models")
-    groups = common.settle(connected_components(models.select("a", "b")), "join-groups")
+    groups = common.settle(connected_components(models.select(F.col("base").alias("a"), "b")), "join-groups")
 
-    pairs = _pairs_across(lists, groups, percent).join(models.select(F.col("b").alias("a"), F.col("a").alias("base"), "more", "less"), "a", "left")
-    pairs = common.settle(pairs.select(F.coalesce("base", "a").alias("base"), "b", "a", *[F.coalesce(c, F.lit(b"")).alias(c) for c in ("more", "less")]), "join-pairs")
-    met = pairs.select(F.col("base").alias("a"), "b").distinct()
-    more = _derived_links(pairs, _with_sets(met, _sets(named, prints, met, words)), percent)
-    links = models.select("a", "b").union(common.settle(more, "join-links"))
+    pairs = _pairs_across(lists, groups, percent).join(models.withColumnRenamed("b", "a"), "a", "left")
+    pairs = _salted(pairs.select(F.coalesce("base", "a").alias("base"), "b", "a", *[F.coalesce(c, F.lit(b"")).alias(c) for c in ("more", "less")]))
+    more = _derived_links(pairs, _sets(named, prints, pairs, words), percent)
+    links = models.select(F.col("base").alias("a"), "b").union(common.settle(more, "join-links"))
     groups = common.settle(connected_components(links), "join-groups")
 
     # Name each group of sets by the smallest key of its documents.
