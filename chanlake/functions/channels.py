@@ -14,13 +14,9 @@ LAKE_NAME_PATTERNS = (
 )
 
 
-def as_written_name_pattern(image_folder: str = "images") -> str:
-    """Compatibility-mode name pattern: it expects the image store's
-    folder and backslashes, and its first group is the date, not a name."""
-    return image_folder + r"\\(\d{4}-\d{2}-\d{2})\\(.*?)_(\d{4}-\d{2}-\d{2})\.json"
-
-
-AS_WRITTEN_NAME_PATTERN = as_written_name_pattern()
+# Compatibility mode: the pattern expects image-store paths with backslashes, and its
+# first group is the date, not a name.
+AS_WRITTEN_NAME_PATTERN = r"images\\(\d{4}-\d{2}-\d{2})\\(.*?)_(\d{4}-\d{2}-\d{2})\.json"
 
 
 def channel_label(username: Column, entity_id: Column) -> Column:

@@ -36,17 +36,29 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def _failures(relations: dict, rule) -> DataFrame:
-    df = relations[rule["relation"]]
-    col = rule["column_name"]
-    if rule["test"] == "unique":
-        bad = check_unique(unique_rows(rule["relation"], col, df), col)
-    elif rule["test"] == "not_null":
-        bad = check_not_null(df.select(col), col)
-    else:
-        raise ValueError(f"unknown test {rule['test']!r} in rule {rule['rule_id']}")
-    return bad.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"), "failures")
+def _column_failures(relation: str, df: DataFrame, rules: list) -> DataFrame:
+    """(relation, column_name, test, failures) for all rules of one relation, from one scan.
+
+    Each row gives its values of the tested columns; where only NULLs matter, only these.
+    Counts per value then answer both tests.
+    """
+    unique = {r["column_name"] for r in rules if r["test"] == "unique"}
+
+    def entry(column: str):
+        # A file path may repeat within one load; only a second load of it fails.
+        by_load = relation == "raw_messages" and column == "file_path"
+        value = F.col(column).cast("string")
+        load = F.unix_micros("loaded_at") if by_load else F.lit(None).cast("long")
+        found = F.struct(F.lit(column).alias("column_name"), value.alias("value"), load.alias("load"))
+        return found if column in unique else F.when(value.isNull(), found)
+
+    columns = sorted({r["column_name"] for r in rules})
+    values = df.select(F.explode(F.array_compact(F.array(*map(entry, columns)))).alias("v")).select("v.*")
+    counts = values.groupBy("column_name", "value").agg(
+        F.count("*").alias("n"), (F.coalesce(F.min("load") < F.max("load"), F.count("load") == 0) & (F.count("*") > 1)).alias("repeated"))
+    totals = counts.groupBy("column_name").agg(F.count_if(F.col("value").isNotNull() & F.col("repeated")).alias("unique"),
+                                               F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("not_null"))
+    return totals.unpivot(["column_name"], ["unique", "not_null"], "test", "failures").select(F.lit(relation).alias("relation"), "*")
 
 
 def enabled_rules(rules: DataFrame) -> list:
@@ -55,15 +67,22 @@ def enabled_rules(rules: DataFrame) -> list:
 
 
 def quality_report(relations: dict, rules: DataFrame) -> DataFrame:
-    """One row per enabled rule: its failures and whether it passed."""
+    """One row per enabled rule: its failures and whether it passed.
+
+    Every relation is read once, however many rules it has.
+    """
     chosen = enabled_rules(rules)
-    meta = rules.where(F.col("enabled")).select("rule_id", "relation", "column_name", "test",
-                                                "severity")
-    if not chosen:
-        return meta.withColumn("failures", F.lit(0).cast("bigint")).withColumn(
-            "passed", F.lit(True))
-    counts = reduce(DataFrame.unionByName, [_failures(relations, r) for r in chosen])
-    return (meta.join(counts, "rule_id", "left")
+    unknown = [r["rule_id"] for r in chosen if r["test"] not in ("unique", "not_null")]
+    if unknown:
+        raise ValueError(f"rules with unknown tests: {unknown}")
+    meta = rules.where(F.col("enabled")).select("rule_id", "relation", "column_name", "test", "severity")
+    found = [_column_failures(name, relations[name], [r for r in chosen if r["relation"] == name])
+             for name in sorted({r["relation"] for r in chosen})]
+    if found:
+        counts = reduce(DataFrame.unionByName, found)
+    else:
+        counts = rules.sparkSession.createDataFrame([], "relation string, column_name string, test string, failures long")
+    return (meta.join(counts, ["relation", "column_name", "test"], "left")
             .select("rule_id", "relation", "column_name", "test", "severity",
                     F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
             .withColumn("passed", F.col("failures") == 0))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.operators.export import with_media
-from chanlake.operators.fact import high_water_mark
 from chanlake.schemas import FACT_COLUMNS
 
 
@@ -34,13 +33,13 @@ def changes(fct: DataFrame, export: DataFrame) -> DataFrame:
             .where("change is not null").select("channel_id", "message_id", "change", "old", "now"))
 
 
-def apply_changes(fct: DataFrame, changed: DataFrame) -> DataFrame:
+def apply_changes(fct: DataFrame, changed: DataFrame, newest: int | None) -> DataFrame:
     """The fact with new and edited messages in and deleted ones out.
 
-    An edited row keeps its load time and channel name.  New rows take the fact's latest
+    An edited row keeps its load time and channel name.  New rows take ``newest``, the fact's latest
     load time: a later one would make the next incremental update skip waiting loads.
     """
-    mark = F.timestamp_micros(F.lit(high_water_mark(fct)).cast("long"))
+    mark = F.timestamp_micros(F.lit(newest).cast("long"))
     kept = fct.join(changed.select("channel_id", "message_id"), ["channel_id", "message_id"], "left_anti")
     values = {"channel_id": F.col("channel_id"), "message_id": F.col("message_id"),
               "channel_name": F.when(F.col("change") == "new", F.col("now.channel_name")).otherwise(F.col("old.channel_name")),

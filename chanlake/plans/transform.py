@@ -12,7 +12,7 @@ from chanlake import options as opts_mod
 from chanlake import session
 from chanlake.operators import dimension, fact, staging
 from chanlake.operators.joins import broadcast_if_small
-from chanlake.schemas import DIM_COLUMNS, FACT_COLUMNS
+from chanlake.schemas import DIM_COLUMNS
 from chanlake.sources.tables import read_table
 from chanlake.sources.warehouse import Warehouse
 
@@ -52,17 +52,29 @@ def stage_fact_update(wh: Warehouse, stg: DataFrame, dim: DataFrame,
     """Compute the next fact version and write it to a hidden folder.
 
     Returns the staged path, or None when the delta is empty (nothing to
-    write).  Builds the fact in full when the table does not exist yet.
+    write).  Builds the fact in full when the table does not exist yet; otherwise
+    only the buckets with keys of the delta are read and written.
     """
-    target = wh.read(FACT_TABLE)
-    if target is None:
-        return wh.stage(FACT_TABLE, full_fact(stg, dim, options))
-    mark = fact.high_water_mark(target)
-    delta_rows = fact.rows_after_mark(stg, mark, options.null_mark_selects)
-    if delta_rows.isEmpty():
+    if not wh.exists(FACT_TABLE):
+        return stage_full_fact(wh, stg, dim, options)
+    delta_rows = fact.rows_after_mark(stg, wh.newest(FACT_TABLE), options.null_mark_selects)
+    delta = session.settle(full_fact(delta_rows, dim, options), "fact-delta")
+    if delta.isEmpty():
         return None
-    delta = full_fact(delta_rows, dim, options)
-    return wh.stage(FACT_TABLE, fact.upsert(target, delta, options.fact_key))
+    key = options.fact_key
+    return wh.stage_changes(FACT_TABLE, delta, lambda old: fact.upsert(old, delta, key), key)
+
+
+def stage_full_fact(wh: Warehouse, stg: DataFrame, dim: DataFrame, options=opts_mod.DEFAULT) -> str:
+    """Write the fact in full; the dimension tells how many messages there are."""
+    size = dim.agg(F.sum("total_messages")).first()[0] or 0
+    return wh.stage_keyed(FACT_TABLE, full_fact(stg, dim, options), options.fact_key, size)
+
+
+def write_fact(wh: Warehouse, stg: DataFrame, dim: DataFrame, options=opts_mod.DEFAULT) -> DataFrame:
+    """Write the fact in full and publish it."""
+    wh.publish(FACT_TABLE, stage_full_fact(wh, stg, dim, options))
+    return wh.read(FACT_TABLE)
 
 
 def update_fact(wh: Warehouse, stg: DataFrame, options=opts_mod.DEFAULT) -> DataFrame:
@@ -80,7 +92,7 @@ def seed_fact(wh: Warehouse, stg: DataFrame, options=opts_mod.DEFAULT) -> DataFr
     dim = wh.read(DIM_TABLE)
     if dim is None:
         dim = refresh_dim(wh, stg, options)
-    return wh.write(FACT_TABLE, full_fact(stg, dim, options).select(*FACT_COLUMNS))
+    return write_fact(wh, stg, dim, options)
 
 
 # ------------------------------------------------------- (spark, dir) jobs
@@ -149,7 +161,7 @@ def build_message_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
     stg = _stg(spark, tables_dir)
     dim = refresh_dim(wh, stg)
-    return wh.write(FACT_TABLE, full_fact(stg, dim))
+    return write_fact(wh, stg, dim)
 
 
 def _seeded(spark, tables_dir, options):
@@ -174,9 +186,12 @@ def update_message_fact_as_written(spark: SparkSession, tables_dir: str) -> Data
 
 
 def fact_delta_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows an incremental run would process, given the stand-in fact."""
-    wh, stg = _seeded(spark, tables_dir, opts_mod.DEFAULT)
-    mark = fact.high_water_mark(wh.read(FACT_TABLE))
+    """Staging rows an incremental run would process, given the stand-in fact.
+
+    Of every message the fact holds the latest delivery, so its latest load is that of its rows.
+    """
+    stg = _stg(spark, tables_dir)
+    mark = fact.high_water_mark(stg.where(F.col("loaded_at") <= F.lit(STAND_IN_CUTOFF)))
     return fact.rows_after_mark(stg, mark).select(
         "message_id", "channel_id", "message_timestamp", "message_text", "loaded_at",
         "file_path")

@@ -10,7 +10,8 @@ from chanlake import session
 from chanlake.functions import casts
 from chanlake.functions.json_fields import payload_text, peer_text
 from chanlake.operators import snapshot, staging
-from chanlake.plans.transform import DIM_TABLE, FACT_TABLE, full_fact, new_warehouse, refresh_dim, update_fact
+from chanlake.plans.transform import DIM_TABLE, FACT_TABLE, new_warehouse, refresh_dim, update_fact, write_fact
+from chanlake.schemas import FACT_KEY
 from chanlake.sources import lake
 from chanlake.sources.tables import read_table
 from chanlake.sources.warehouse import RAW_TABLE, Warehouse
@@ -24,7 +25,9 @@ def apply_snapshot(wh: Warehouse, export: DataFrame) -> DataFrame:
     """Bring the fact in line with ``export``; returns what changed (see ``snapshot.changes``)."""
     fct = wh.read(FACT_TABLE)
     changed = wh.write("export_changes", snapshot.changes(fct, export))
-    wh.write(FACT_TABLE, snapshot.apply_changes(fct, changed))
+    newest = wh.newest(FACT_TABLE)
+    if not changed.isEmpty():
+        wh.publish(FACT_TABLE, wh.stage_changes(FACT_TABLE, changed, lambda old: snapshot.apply_changes(old, changed, newest), FACT_KEY))
     return changed
 
 
@@ -33,7 +36,7 @@ def apply_export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     wh = new_warehouse(spark)
     stg = staging.stage_messages(read_table(spark, tables_dir, "raw_messages"))
-    wh.write(FACT_TABLE, full_fact(stg, refresh_dim(wh, stg)))
+    write_fact(wh, stg, refresh_dim(wh, stg))
     return apply_snapshot(wh, read_table(spark, tables_dir, "message_export")).select(
         "channel_id", "message_id", "change", F.col("old.message_text").alias("old_text"),
         F.col("now.message_text").alias("new_text"))

@@ -45,6 +45,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a pattern ([] if there is none)."""
+    fs, p = _fs(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly under a folder."""
     fs, p = _fs(spark, path)

@@ -119,6 +119,13 @@ def file_status(lake_files: DataFrame) -> DataFrame:
     return classify(list_files(lake_files)).select("file_path", "status", "n_elements")
 
 
+def split_elements(files: DataFrame) -> DataFrame:
+    """One row per element of files known to be loadable: their columns but the body, pos and message_data."""
+    elements = F.when(is_json_lines(F.col("file_path")), _lines(F.col("body"))[1]).otherwise(_document(F.col("body"))[1])
+    others = [c for c in files.columns if c not in ("body", "size", "modified_at")]
+    return files.select(*others, F.posexplode(elements).alias("pos", "message_data"))
+
+
 def explode_elements(classified: DataFrame) -> DataFrame:
     """One row per element of each loadable file: (file_path, pos, message_data)."""
     return (classified.where(F.col("status") == LOADED)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.channels import name_from_path
-from chanlake.plans.load import prepare_load, publish_load, record_statuses
+from chanlake.plans.load import prepare_load, publish_load
 from chanlake.sources import lake
 from chanlake.sources.warehouse import Warehouse
 
@@ -23,14 +25,18 @@ def load_stream(wh: Warehouse, stream: DataFrame, checkpoint: str):
     """Load each micro-batch of arriving lake files into raw.
 
     Each batch runs the batch loader against raw as it then stands: the
-    anti-join on loaded paths makes a replayed batch append nothing, and the
-    batch's rows are published with one rename.  Statuses of every file,
-    rejected ones included, go to the ``load_file_status`` table.
+    anti-join on loaded paths makes a replayed batch append nothing.  Its rows and
+    the statuses of all its files, rejected ones included, are published with one
+    rename, under the name of the batch, so a replay repeats neither.
     """
+    spark = wh.spark
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare_load(wh, batch)
-        publish_load(wh, prepared)
-        record_statuses(wh, prepared)
+        # A new checkpoint has a new id, and counts its batches from 0 again.
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        run = f"{stream_id}-{batch_id}"
+        if not wh.run_is_published(run):
+            publish_load(wh, prepare_load(wh, batch, run=run))
 
     return _run(stream, checkpoint, handle)
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chanlake import session
 from chanlake.functions.channels import name_from_path
 from chanlake.operators import fact as fact_ops
 from chanlake.operators import staging, text
-from chanlake.schemas import FACT_COLUMNS, FACT_KEY
+from chanlake.schemas import FACT_KEY
 from chanlake.sources import fs
 from chanlake.sources.warehouse import RAW_WITH_LOAD, Warehouse
 
@@ -34,7 +35,8 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append"):
 def fact_upsert_stream(stream: DataFrame, wh: Warehouse, checkpoint: str):
     """Keep the fact current: each batch's latest row per key replaces the
     stored row with that key (NULL channel ids equal); names come from the
-    lake paths seen so far.  Each batch publishes a new fact version."""
+    lake paths seen so far.  Each batch rewrites the buckets with its keys and
+    publishes a new fact version."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         stg = staging.stage_messages(batch)
         seen = (stg.groupBy("channel_id")
@@ -44,16 +46,20 @@ def fact_upsert_stream(stream: DataFrame, wh: Warehouse, checkpoint: str):
             seen = seen.unionByName(old_names).groupBy("channel_id").agg(
                 F.min("channel_name").alias("channel_name"))
         names = wh.write("stream_channel_names", seen)
-        delta = fact_ops.join_dim(fact_ops.latest_per_key(stg), names)
-        target = wh.read("fct_messages")
-        if target is not None:
+        delta = session.settle(fact_ops.join_dim(fact_ops.latest_per_key(stg), names), "fact-delta")
+
+        def merge(old: DataFrame) -> DataFrame:
             # Loads written at the same time may arrive in any order: the newest one stays.
-            newer = target.select(*[F.col(k).alias(f"_{k}") for k in (*FACT_KEY, "loaded_at")])
+            newer = old.select(*[F.col(k).alias(f"_{k}") for k in (*FACT_KEY, "loaded_at")])
             same = (F.col("channel_id").eqNullSafe(F.col("_channel_id"))
                     & (F.col("message_id") == F.col("_message_id")))
-            delta = delta.join(newer, same & (F.col("_loaded_at") > F.col("loaded_at")), "left_anti")
-        new = delta if target is None else fact_ops.upsert(target, delta, tuple(FACT_KEY))
-        wh.write("fct_messages", new.select(*FACT_COLUMNS))
+            return fact_ops.upsert(old, delta.join(newer, same & (F.col("_loaded_at") > F.col("loaded_at")), "left_anti"))
+
+        if wh.exists("fct_messages"):
+            staged = wh.stage_changes("fct_messages", delta, merge, FACT_KEY)
+        else:
+            staged = wh.stage_keyed("fct_messages", delta, FACT_KEY, delta.count())
+        wh.publish("fct_messages", staged)
     return _run(stream, checkpoint, handle)
 
 
