@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from chanlake.operators import fact, quality
 from chanlake.operators.ids import running_starts
 from chanlake.operators.staging import stage_messages
 from chanlake.plans import load, transform
+from chanlake.functions.channels import name_from_path
 from chanlake.schemas import LAKE_FILES
+from chanlake.sources import lake_writer
 from chanlake.sources.warehouse import Warehouse
 from chanlake.streaming import lake_stream
 
@@ -123,3 +126,32 @@ def test_quality_report_reads_each_relation_once(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("file_path#") and plan.count("Repartition") == 1
     assert quality.quality_report({}, rules.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("split", [None, "200"])
+def test_lake_folder_keeps_names_and_splits_files(spark, scratch, split):
+    """Made-up channel names with characters that paths escape."""
+    names = ["plain", "a+b", "c:d", "e%20f", "007", "ሀ é"]
+    rows = spark.createDataFrame([(n, f'{{"id":{i},"message":"{n}"}}') for n in names for i in range(40)], "channel_name string, value string")
+    rows.withColumn("msg_date", F.lit("2025-07-01")).repartition("channel_name").write.partitionBy("msg_date", "channel_name").option("compression", "none").text(f"{scratch}/text")
+    for path in glob.glob(f"{scratch}/text/**/*.txt", recursive=True):
+        os.rename(path, path[:-3] + "json")
+    bad = glob.glob(f"{scratch}/text/*/channel_name=plain/*.json")[0]
+    with open(bad, "a") as f:
+        f.write("\n \n{broken\n")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    if split:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        tasks = lake_writer.read_lake_lines(spark, f"{scratch}/text").rdd.getNumPartitions()
+        loaded = load.publish_load(wh, load.prepare_lines_load(wh, f"{scratch}/text")).collect()
+        again = load.prepare_lines_load(wh, f"{scratch}/text")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 12 or not split
+    assert len({r["id"] for r in loaded}) == len(loaded) == 200
+    found = wh.raw().select(name_from_path(F.col("file_path")).alias("name"), F.get_json_object("message_data", "$.message").alias("said"))
+    assert found.where("name = said").count() == 200 and {r["name"] for r in found.collect()} == set(names) - {"plain"}
+    assert [(r["status"], r["n_inserted"]) for r in again.files.collect()] == [("invalid_json", 0)]  # only the bad file is tried again
+    whole = {r["channel_name"] for r in lake_writer.read_lake_dir(spark, f"{scratch}/text").select(name_from_path(F.col("file_path")).alias("channel_name")).collect()}
+    assert whole == set(names)
