@@ -135,7 +135,8 @@ class Warehouse:
             if hi is not None:
                 part = part.where(F.col("load_id") <= F.lit(int(hi)))
             staged = f"{self.raw_dir}/_import-{uuid.uuid4().hex}"
-            part.repartition("load_id").write.partitionBy("load_id").parquet(staged)
+            # A large load is written by several tasks.
+            part.hint("rebalance", "load_id").write.partitionBy("load_id").parquet(staged)
             for name in sorted(fs.list_names(self.spark, staged)):
                 if _LOAD.match(name):
                     fs.rename(self.spark, f"{staged}/{name}", f"{self.raw_dir}/{name}")
