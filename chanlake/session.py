@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chanlake.sources import fs
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Work folders made since the innermost `settle_result` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -53,7 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
 
 
 def settle(df: DataFrame, name: str) -> DataFrame:
@@ -61,3 +70,16 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settle_result(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the table that ``build`` returns, then remove the work folders made on the way to it."""
+    outer = _made.set(made := [])
+    try:
+        result = build()
+    finally:
+        _made.reset(outer)
+    settled = settle(result, name)
+    for path in made:
+        fs.delete(spark, path)
+    return settled

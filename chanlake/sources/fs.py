@@ -37,6 +37,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or a whole folder; nothing happens if it does not exist."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder ([] if it does not exist)."""
     fs, p = _fs(spark, path)
