@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake import session
+from chanlake.session import settle, settle_result
 
 # A word is a run of characters other than space, tab, line feeds and returns.
 WORD = r"[^\x20\x09-\x0D]+"
 _GAP = r"[\x20\x09-\x0D]+"
-# Bits of one of Spark's bitmaps, and how many of them make a filter of keys.
-_BITMAP, _BITMAPS = 32768, 128
+# Bits of one of Spark's bitmaps, and the least and most of them that make a filter of keys.
+_BITMAP, _FEWEST, _MOST = 32768, 128, 4096
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,17 +28,6 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Cuts the lineage: later passes, and tasks repeated after an executor is lost,
-    see the same rows.
-    """
-    path = session.new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], by: str, how: str = "left",
              spread: int = 16) -> DataFrame:
     """Join rows with one fact row per key, although one key may hold a third of them.
@@ -54,10 +43,12 @@ def join_hot(rows: DataFrame, facts: DataFrame, keys: list[str], by: str, how: s
 def likely_keys(rows: DataFrame, key: str, keys: DataFrame, hit: bool = True) -> DataFrame:
     """The rows whose ``key`` may be in the only column of ``keys``, found without a shuffle of rows.
 
-    A bitmap of hashed keys goes to every task; its size is fixed (half a megabyte).  No row with one of
-    the keys is missed, but a few others pass.  With ``hit`` false, all the other rows.
+    A bitmap of hashed keys goes to every task, with 16 bits for each key but 16 MB at most.  No row with
+    one of the keys is missed, but a few others pass.  With ``hit`` false, all the other rows.
+    ``keys`` is counted first, so it should be a written table.
     """
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(_BITMAP * _BITMAPS))
+    bitmaps = min(max(16 * keys.count() // _BITMAP, _FEWEST), _MOST)
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(_BITMAP * bitmaps))
     bits = (keys.select(place(keys[keys.columns[0]]).alias("at"))
                 .groupBy(F.floor(F.col("at") / _BITMAP).alias("_map")).agg(F.bitmap_construct_agg(F.col("at") % _BITMAP).alias("_bits")))
     placed = rows.withColumn("_at", place(rows[key])).withColumn("_map", F.floor(F.col("_at") / _BITMAP))
@@ -65,3 +56,10 @@ def likely_keys(rows: DataFrame, key: str, keys: DataFrame, hit: bool = True) ->
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (at % 8 + 1).cast("int"))) != 0, F.lit(False))
     return placed.join(F.broadcast(bits), "_map", "left").where(found if hit else ~found).select(*[F.col(f"`{c}`") for c in rows.columns])
+
+
+def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the only column of ``keys``; only likely ones are shuffled."""
+    keys = keys.toDF("_gone")
+    likely = likely_keys(rows, key, keys)
+    return likely_keys(rows, key, keys, hit=False).union(likely.join(keys, likely[key] == keys["_gone"], "left_anti"))

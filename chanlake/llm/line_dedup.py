@@ -64,6 +64,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Rows with a null key take no part.  Rows that share a key count as one document.
     """
+    return common.settle_result(docs.sparkSession, "line-spans", lambda: _repeated_spans(docs, key, text))
+
+
+def _repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     found = (docs.where(docs[key].isNotNull())
                  .select(docs[key].alias("key"), F.explode(line_windows(docs[text])).alias("w"))
                  .select("key", "w.*"))
@@ -71,7 +75,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     first = (found.groupBy("a", "b").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
     first = common.settle(first, "line-first")
-    later = (common.join_hot(found, first, ["a", "b"], "key", "inner")
+    repeated = common.likely_keys(found, "a", first.select("a"))
+    later = (common.join_hot(repeated, first, ["a", "b"], "key", "inner")
                    .where(F.struct("key", "start") != F.col("first")))
     ordered = F.array_sort(F.collect_set(F.struct("start", "end")))
 
@@ -104,7 +109,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     spans = repeated_spans(docs, key, text)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("_key"))
     spans = spans.select(F.col(key).alias("_key"), "spans")
-    return rows.join(spans, "_key", "left").select("row", cut_spans(F.col("row")[text], F.col("spans")).alias("text"), "spans")
+    # Only texts that may have spans are shuffled.
+    touched = common.likely_keys(rows, "_key", spans.select("_key")).join(spans, "_key", "left")
+    others = common.likely_keys(rows, "_key", spans.select("_key"), hit=False).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return touched.unionByName(others).select("row", cut_spans(F.col("row")[text], F.col("spans")).alias("text"), "spans")
 
 
 def keep_first_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -193,6 +193,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     their union in common.  Null and blank texts have empty sets and no links.  Rows with
     the same key count as one document; rows with a null key have no links and are kept.
     """
+    return common.settle_result(docs.sparkSession, "near-result", lambda: _near_copies(docs, key, text, words, percent))
+
+
+def _near_copies(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     texts = docs.select(docs[key].alias("key"), docs[text].cast("binary").alias("text"))
     sketches = common.settle(_sketches(texts, words), "near-sketches")
     filled = sketches.where("key is not null and print is not null")
@@ -211,8 +215,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size"),
         "near-bands")
     found = common.settle(common.join_hot(banded, crowded, ["band"], "node", "inner"), "near-candidates")
-    nodes = found.select(F.col("node").alias("key")).distinct()
-    sets = common.settle(_sets(texts.join(nodes, "key", "left_semi"), words), "near-sets")
+    nodes = common.settle(found.select("node").distinct(), "near-nodes")
+    # Sets of a few other documents may be there too; no pair asks for them.
+    sets = common.settle(_sets(common.likely_keys(texts, "key", nodes), words), "near-sets")
 
     pairs = (found.where("node <> pivot").groupBy(F.col("node").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b"))
     links = common.settle(_linked(pairs, sets, percent), "near-links")
@@ -239,8 +244,8 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", **options) -> D
 
     ``options`` are those of :func:`near_copies`.
     """
-    dropped = near_copies(docs, key, **options).where("not kept").select(F.col("key").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    dropped = near_copies(docs, key, **options).where("not kept").select("key").distinct()
+    return common.without_keys(docs, key, dropped)
 
 
 def drop_repeated_rows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

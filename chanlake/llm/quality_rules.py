@@ -139,15 +139,15 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     rows = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("row"), name(lang).alias("lang_key"),
                        name(source).alias("source_key"), text_measures(docs[text]).alias("m"))
     measured = rows.select("row", "lang_key", "source_key", "m.words.*", "m.lines.*", "m.n_symbols").withColumns(_shares())
-    measured = common.settle(measured, "quality-measures")  # measured once, read twice
+    if carry is not None:  # whole rows are measured twice rather than stored a second time
+        measured = common.settle(measured, "quality-measures")
     limits = common.settle(fences(measured), "quality-fences")
     base_failed = ((F.col("n_words") < LEAST_WORDS)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    usual = F.lit(True)
-    for rule in RULES:
-        usual = usual & F.coalesce(F.col(rule) <= F.col(f"most_{rule}"), F.lit(True))
+    # As one expression, so that no part of it is tested before the join by measuring once more; nulls are skipped.
+    kept = F.least(~F.col("base_failed"), *[F.col(rule) <= F.col(f"most_{rule}") for rule in RULES])
     return (common.join_hot(measured, limits, ["lang_key", "source_key"], "word_chars")
-                  .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & usual))
+                  .withColumn("base_failed", base_failed).withColumn("kept", kept))
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
