@@ -106,20 +106,10 @@ def channel_forward_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ writers
-def store_images(spark: SparkSession, files: DataFrame, image_root: str) -> DataFrame:
-    """Write the (path, content) rows as files; returns (path, length) read back."""
-    manifest = images.write_files(files, image_root)
-    written = manifest.select("path").distinct()
-    written_dir = f"{image_root.rstrip('/')}/_manifest"
-    written.write.mode("overwrite").parquet(written_dir)
-    done = spark.read.parquet(written_dir)
-    return images.list_files(spark, image_root).join(done, "path", "left_semi")
-
-
 def write_media_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.new_work_dir(spark, "image-store")
     files = X.image_rows(_export(spark, tables_dir, with_content=True))
-    return store_images(spark, files.select("path", "content"), root)
+    return images.write_files(files.select("path", "content"), root)
 
 
 def lake_rows(export: DataFrame, urls: DataFrame) -> DataFrame:
@@ -138,8 +128,8 @@ def extract(spark: SparkSession, export: DataFrame, urls: DataFrame, lake_root:
     records = rows.select(X.record_struct(True).alias("r"), "msg_date", "channel_name",
                           "entity_id").select("r.*", "msg_date", "channel_name", "entity_id")
     lake_writer.write_partitioned(records, lake_root)
-    store_images(spark, rows.where(F.col("media_local_path").isNotNull())
-                 .select(F.col("media_local_path").alias("path"), "content"), image_root)
+    images.write_files(rows.where(F.col("media_local_path").isNotNull())
+                       .select(F.col("media_local_path").alias("path"), "content"), image_root)
     counts = X.ingest_counts(export.drop("content"), urls)
     return {"unresolved": X.unresolved_urls(export, urls), "counts": counts,
             "totals": X.ingest_totals(counts)}
