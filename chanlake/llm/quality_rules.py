@@ -139,20 +139,28 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     rows = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("row"), name(lang).alias("lang_key"),
                        name(source).alias("source_key"), text_measures(docs[text]).alias("m"))
     measured = rows.select("row", "lang_key", "source_key", "m.words.*", "m.lines.*", "m.n_symbols").withColumns(_shares())
-    if carry is not None:  # whole rows are measured twice rather than stored a second time
-        measured = common.settle(measured, "quality-measures")
+    measured = common.settle(measured, "quality-measures")  # measured once, read twice
     limits = common.settle(fences(measured), "quality-fences")
     base_failed = ((F.col("n_words") < LEAST_WORDS)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    # As one expression, so that no part of it is tested before the join by measuring once more; nulls are skipped.
-    kept = F.least(~F.col("base_failed"), *[F.col(rule) <= F.col(f"most_{rule}") for rule in RULES])
+    usual = F.lit(True)
+    for rule in RULES:
+        usual = usual & F.coalesce(F.col(rule) <= F.col(f"most_{rule}"), F.lit(True))
     return (common.join_hot(measured, limits, ["lang_key", "source_key"], "word_chars")
-                  .withColumn("base_failed", base_failed).withColumn("kept", kept))
+                  .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & usual))
 
 
-def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that pass all rules, columns unchanged."""
-    return judge_documents(docs, **options).where("kept").select("row.*")
+def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The documents that pass all rules, columns unchanged.
+
+    Text, language and source decide alone.  So only a digest of them is stored with the
+    measures, and only documents that may have a rejected digest are shuffled.
+    """
+    parts = [F.coalesce(F.concat(F.lit("k"), docs[c].cast("string")), F.lit("-")) for c in (lang, source, text)]
+    rows = docs.withColumn("_digest", F.md5(F.concat_ws("\0", *parts)))
+    rejected = common.settle_result(docs.sparkSession, "quality-rejected", lambda: (
+        judge_documents(rows, text, lang, source, carry=["_digest"]).where("not kept").select("row._digest").distinct()))
+    return common.without_keys(rows, "_digest", rejected).drop("_digest")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
