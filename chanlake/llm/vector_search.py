@@ -128,12 +128,20 @@ class VantageTree:
 
 
 def _packed(rows: DataFrame, group: list[str]) -> DataFrame:
-    """One row per group of bounded size: its ids and vectors as one binary value."""
+    """One row per group of bounded size: its ids and vectors as one binary value.
+
+    Of the rows with one id, that with the smallest vector stays, compared component by component.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
-        vectors = table["vector"].combine_chunks()
+        ids = table["id"].to_numpy()
+        vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+        if len(np.unique(ids)) < len(ids):
+            order = np.lexsort((*vectors.T[::-1], ids))
+            order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+            ids, vectors = ids[order], vectors[order]
         out = io.BytesIO()
-        np.savez(out, ids=table["id"].to_numpy(), vectors=vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1))
+        np.savez(out, ids=ids, vectors=vectors)
         yield pa.RecordBatch.from_arrays([*[table[g].combine_chunks()[:1] for g in group], pa.array([out.getvalue()], pa.binary())], [*group, "packed"])
 
     return rows.groupBy(*group).applyInArrow(pack, ", ".join(f"{g} int" for g in group) + ", packed binary")
@@ -146,7 +154,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor:
     Both tables have ``id`` (long) and ``vector`` (array of numbers).  Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller id.  A query never finds rows
     with its own id, nor vectors of another length.  Unusable vectors and rows with a null
-    id take no part.
+    id take no part.  Repeated rows count once; if an id has several vectors of one length,
+    only the smallest counts.
 
     Vectors are dealt over shards of about ``shard_rows``, queries over blocks.  A task builds
     the tree of a shard and lets blocks of queries pass by it, so memory is bounded.

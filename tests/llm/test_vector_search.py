@@ -41,6 +41,17 @@ def test_a_larger_factor_trades_recall(spark):
     assert len(found(2.0) & expected) >= 0.9 * len(expected)
 
 
+def test_repeated_ids_count_once(spark):
+    rng = np.random.default_rng(2)
+    points = {i: p.tolist() for i, p in enumerate(rng.normal(size=(300, 4)))}
+    repeats = [*points.items(), *points.items(), (7, [99.0] * 4), (20, [99.0] * 4)]  # larger vectors than those before
+    rows = spark.createDataFrame(repeats, "id long, vector array<double>").repartition(5)
+    found = vector_search.nearest(rows, rows.where("id % 20 = 0"), 10, shard_rows=100).collect()
+    expected = nearest(points, {i: points[i] for i in range(0, 300, 20)}, 10)
+    assert len(found) == len(expected)
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == {at: i for at, (i, _) in expected.items()}
+
+
 def test_empty_tables(spark):
     rows = spark.createDataFrame([(1, [1.0])], "id long, vector array<double>")
     assert vector_search.nearest(rows.limit(0), rows).count() == 0
