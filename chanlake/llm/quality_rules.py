@@ -23,7 +23,12 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 # Rule name: the least spread it assumes, so that groups without variation get room.
-RULES = {"symbol_share": 0.02, "dup_line_share": 0.15, "repeat_share": 0.1, "stutter_share": 0.02}
+RULES = {"symbol_share": 0.02, "dup_line_share": 0.15, "repeat_share": 0.1, "stutter_share": 0.02,
+         "long_words": 0.2, "short_words": 0.2}
+# How long words are depends on the language, so these rules never borrow from other languages.
+LANGUAGE_RULES = ("long_words", "short_words")
+# The mean length of n words is trusted to this many letters divided by the root of n.
+LENGTH_ERROR = 6.0
 SPREADS = 3.0
 SKETCH_K = 1024
 LEAST_GROUP = 200
@@ -84,9 +89,16 @@ def text_measures(text: Column) -> Column:
                     symbols.alias("n_symbols"))
 
 
-def _shares() -> dict[str, Column]:
+def _rule_values() -> dict[str, Column]:
+    """Each rule's measure; the higher, the worse.
+
+    long_words is the least mean word length that a text of its size surely has, and
+    short_words the greatest one, negated.  So a few odd words don't reject a short text.
+    """
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    return {"symbol_share": share("n_symbols", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines"),
+    length, error = share("word_chars", "n_words"), LENGTH_ERROR / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
+    return {"long_words": length - error, "short_words": -(length + error),
+            "symbol_share": share("n_symbols", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines"),
             "repeat_share": share("n_repeat_words", "n_words"), "stutter_share": share("n_stutters", "n_words")}
 
 
@@ -96,6 +108,8 @@ def fences(measured: DataFrame) -> DataFrame:
     A fence lies ``SPREADS`` interquartile ranges above the upper quartile.  Junk may reach
     down to that quartile, so the range counts only as far as it is usual: twice the lower
     half's, or the median range of the language's sources, of which one can't raise it.
+    A small group takes the sketch of its language.  A small language takes that of the whole
+    table, or has no fence for a rule in ``LANGUAGE_RULES``.
     A fence is rounded, so that the sketches' small random error doesn't decide about documents.
     """
     quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
@@ -115,8 +129,9 @@ def fences(measured: DataFrame) -> DataFrame:
                      .join(F.broadcast(rename(overall, "all_"))))  # one row
 
     def fence(rule: str, spread: float) -> Column:
-        sketch = (F.when(F.col("n") >= LEAST_GROUP, F.col(rule))
-                   .when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{rule}")).otherwise(F.col(f"all_{rule}")))
+        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(rule)).when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{rule}"))
+        if rule not in LANGUAGE_RULES:
+            sketch = sketch.otherwise(F.col(f"all_{rule}"))
         low, middle, high = (quantile(sketch, q) for q in (0.25, 0.5, 0.75))
         usual = (F.when(F.col("lang_groups") > 1, F.col(f"lang_range_{rule}"))
                   .when(F.col("all_groups") > 1, F.col(f"all_range_{rule}")))
@@ -138,7 +153,7 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     name = lambda c: F.coalesce(F.concat(F.lit("k"), docs[c].cast("string")), F.lit("-"))
     rows = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("row"), name(lang).alias("lang_key"),
                        name(source).alias("source_key"), text_measures(docs[text]).alias("m"))
-    measured = rows.select("row", "lang_key", "source_key", "m.words.*", "m.lines.*", "m.n_symbols").withColumns(_shares())
+    measured = rows.select("row", "lang_key", "source_key", "m.words.*", "m.lines.*", "m.n_symbols").withColumns(_rule_values())
     measured = common.settle(measured, "quality-measures")  # measured once, read twice
     limits = common.settle(fences(measured), "quality-fences")
     base_failed = ((F.col("n_words") < LEAST_WORDS)

@@ -69,6 +69,19 @@ def test_range_that_all_sources_share_is_usual(documents):
     assert quality_rules.keep_good_documents(documents(rows)).count() == 600
 
 
+def test_word_length_follows_the_language(documents):
+    """Long words are usual in one language only; a small language without spaces isn't judged by the others."""
+    rng = random.Random(8)
+    letters = lambda low, high, words=80: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(low, high))) for _ in range(words))
+    rows = [(i, letters(2, 8), "en", f"source {i % 2}") for i in range(500)]
+    rows += [(1000 + i, letters(6, 12), "fi", "web") for i in range(300)]
+    rows += [(2000 + i, letters(30, 50, 25), "th", "web") for i in range(20)]
+    odd = [(5000, letters(7, 12), "en", "source 0"), (5001, letters(7, 12), "fi", "web"),
+           (5002, letters(1, 2), "en", "source 1"), (5003, letters(2, 8, 20) + " " + "x" * 25, "en", "source 0")]
+    kept = {r["doc_id"] for r in quality_rules.keep_good_documents(documents(rows + odd)).collect()}
+    assert kept == {i for i, *_ in rows} | {5001, 5003}
+
+
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     docs = documents(odd_rows)
     judged = quality_rules.judge_documents(docs)
