@@ -1,8 +1,8 @@
 """Write records to WARC archives and read them back, in chunks of bounded size.
 
-A record passes as rows of (record, chunk number, bytes).  Each chunk carries the digest
-of the payload up to its end, so the last one has the digest of the whole payload, and
-neither writing nor reading ever holds an oversized record at once.  Records that repeat an
+A record passes as rows of (record, chunk number, bytes).  Each chunk that is read carries the
+digest of the payload up to its end, so the last one has the digest of the whole payload.  Only
+the scan of the input table holds a payload whole; shuffles, writers and readers hold chunks.  Records that repeat an
 earlier payload are written as revisits, without it.
 """
 
@@ -12,7 +12,8 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -39,20 +40,25 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 
 
 # ------------------------------------------------------------------- writing
-def with_revisits(pages: DataFrame, key: str, payload: Column) -> DataFrame:
-    """``record``, ``payload`` and ``refers_to``: the smallest key with the same payload.
+def payload_chunks(pages: DataFrame, key: str, payload: Column, uri: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Cut each payload into rows of ``chunk`` and ``data``, with what is known of its record.
 
-    refers_to is null for that record itself, for unique payloads and for those under
+    row names the input row, size and print are the payload's length and SHA-256 digest.
+    An empty payload has one empty chunk.  refers_to is the smallest key with the same
+    payload.  It is null for that record itself, for unique payloads and for those under
     100 bytes.  Rows with a null key are never revisits or referred to.
     """
-    # The digest comes first, so that rows meet by it and not by their payloads.
-    rows = pages.withColumn("record", F.col(key).cast("long")).withColumn("payload", payload)
-    rows = rows.withColumn("print", F.sha2("payload", 256))
-    large = rows.where((F.octet_length("payload") >= LEAST_REVISIT_BYTES) & F.col("record").isNotNull())
+    rows = pages.select(F.col(key).cast("long").alias("record"), uri.alias("uri"), payload.alias("payload"))
+    rows = rows.select("*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("print"))
+    large = rows.where((F.col("size") >= LEAST_REVISIT_BYTES) & F.col("record").isNotNull())
     first = common.settle(large.groupBy("print").agg(F.min("record").alias("first"), F.count("*").alias("n"))
                                .where("n > 1").drop("n"), "warc-repeats")
+    last = F.greatest(F.ceil(F.col("size") / chunk_bytes) - 1, F.lit(0)).cast("int")
+    cut = (rows.withColumn("row", F.monotonically_increasing_id()).withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+               .withColumn("data", F.substring("payload", F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))).drop("payload"))
+    # All chunks of a row have the same print and salt, so they stay in one partition.
     refers = F.when(F.col("record") > F.col("first"), F.col("first"))
-    return common.join_hot(rows, first, ["print"], "record").withColumn("refers_to", refers).drop("print", "first")
+    return common.join_hot(cut, first, ["print"], "row").withColumn("refers_to", refers).drop("first")
 
 
 def _head(kind: str, record: int | None, uri: str | None, refers_to: int | None, digest: str, length: int) -> bytes:
@@ -67,20 +73,24 @@ def _head(kind: str, record: int | None, uri: str | None, refers_to: int | None,
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def write_record(out: BinaryIO, record: int | None, uri: str | None, payload: memoryview,
-                 refers_to: int | None = None, chunk_bytes: int = CHUNK_BYTES) -> None:
-    """Append one gzip member with one record; compresses and writes chunk by chunk."""
-    digest = hashlib.sha256()
-    chunks = [payload[i : i + chunk_bytes] for i in range(0, len(payload), chunk_bytes)]  # views, no copies
-    for chunk in chunks:
-        digest.update(chunk)
-    http = _HTTP_HEAD % len(payload)
+def write_record(out: BinaryIO, record: int | None, uri: str | None, size: int, digest: str, chunks: Iterable[bytes],
+                 refers_to: int | None = None) -> None:
+    """Append one gzip member with one record, whose payload comes in ``chunks``.
+
+    Fails if the chunks don't have the stated digest.  A revisit is written without them.
+    """
+    http = _HTTP_HEAD % size
     revisit = refers_to is not None
     pack = zlib.compressobj(6, zlib.DEFLATED, 31)
-    length = len(http) + (0 if revisit else len(payload))
-    out.write(pack.compress(_head("revisit" if revisit else "response", record, uri, refers_to, digest.hexdigest(), length) + http))
-    for chunk in () if revisit else chunks:
-        out.write(pack.compress(chunk))
+    length = len(http) + (0 if revisit else size)
+    out.write(pack.compress(_head("revisit" if revisit else "response", record, uri, refers_to, digest, length) + http))
+    if not revisit:
+        found = hashlib.sha256()
+        for chunk in chunks:
+            found.update(chunk)
+            out.write(pack.compress(chunk))
+        if found.hexdigest() != digest:
+            raise ValueError(f"the chunks of record {record} don't match its digest")
     out.write(pack.compress(b"\r\n\r\n") + pack.flush())
 
 
@@ -98,18 +108,23 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", html: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = pafs.FileSystem.from_uri(folder)
         name, out, records = f"part-{uuid.uuid4().hex}.warc.gz", None, 0
-        for batch in batches:
-            for record, uri, payload, refers_to in zip(*(batch[c] for c in ("record", "uri", "payload", "refers_to"))):
-                out = out or store.open_output_stream(f"{base}/{name}", compression=None)
-                write_record(out, record.as_py(), uri.as_py(), memoryview(payload.as_buffer()), refers_to.as_py(), chunk_bytes)
-                records += 1
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in columns)))
+        for _, chunks in groupby(rows, key=lambda row: row[0].as_py()):
+            start = next(chunks)
+            out = out or store.open_output_stream(f"{base}/{name}", compression=None)
+            record, uri, size, digest, refers_to = (v.as_py() for v in start[1:-1])
+            write_record(out, record, uri, size, digest, (row[-1].as_py() for row in chain([start], chunks)), refers_to)
+            records += 1
         if out:
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([records], pa.int64())], ["archive", "records"])
 
+    columns = ["row", "record", "uri", "size", "print", "refers_to", "data"]
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    narrow = pages.select(F.col(key).alias(key), F.col(html).alias(html), F.col(url).cast("string").alias("uri"))
-    rows = with_revisits(narrow, key, payload).select("record", "uri", "payload", "refers_to")
+    rows = payload_chunks(pages, key, payload, F.col(url).cast("string"), chunk_bytes)
+    # A revisit needs one row only, and no payload.
+    rows = (rows.where("refers_to is null or chunk = 0").withColumn("data", F.when(F.col("refers_to").isNull(), F.col("data")))
+                .sortWithinPartitions("row", "chunk").select(*columns))
     return common.settle(rows.mapInArrow(write, "archive string, records long"), "warc-archives")
 
 

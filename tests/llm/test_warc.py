@@ -4,6 +4,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chanlake.llm import warc
 
@@ -38,18 +39,43 @@ def test_archives_round_trip(spark, scratch):
         assert set(parts) == {("revisit" if refers else "response", refers, len(text), hashlib.sha256(text).hexdigest(), b"" if refers else text)}
 
 
+def write(out, record, payload, size=3):
+    """Append a record whose payload comes in small pieces."""
+    chunks = [payload[i : i + size] for i in range(0, len(payload), size)]
+    warc.write_record(out, record, "u", len(payload), hashlib.sha256(payload).hexdigest(), chunks)
+
+
+def test_payloads_pass_in_chunks(spark):
+    """No row holds more than a chunk, also of a payload with many bytes a letter."""
+    html = F.col("html").cast("binary")
+    pages = spark.createDataFrame([(1, "ሠ" * 5000), (2, "ሠ" * 5000), (3, ""), (3, "x" * 2000), (3, "x" * 2000)], "id long, html string")
+    rows = warc.payload_chunks(pages, "id", html, F.lit("u"), chunk_bytes=1000).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: (r["row"], r["chunk"])):
+        assert len(r["data"]) <= 1000
+        found.setdefault((r["record"], r["row"], r["refers_to"]), []).append(bytes(r["data"]))
+    assert sorted((i, to, b"".join(c).decode()) for (i, _, to), c in found.items() if i != 2) == [
+        (1, None, "ሠ" * 5000)] + sorted([(3, None, ""), (3, None, "x" * 2000), (3, None, "x" * 2000)])
+    assert [(to, b"".join(c).decode()) for (i, _, to), c in found.items() if i == 2] == [(1, "ሠ" * 5000)]
+
+
+def test_missing_chunk_stops_the_writer():
+    with pytest.raises(ValueError):
+        warc.write_record(io.BytesIO(), 1, "u", 6, hashlib.sha256(b"onetwo").hexdigest(), [b"one"])
+
+
 def test_members_are_plain_gzip():
     out = io.BytesIO()
-    warc.write_record(out, 1, "u", memoryview(b"one"))
+    write(out, 1, b"one")
     start = out.tell()
-    warc.write_record(out, 2, "u", memoryview(b"two"))
+    write(out, 2, b"two")
     second = gzip.decompress(out.getvalue()[start:])
     assert second.startswith(b"WARC/1.1\r\n") and second.endswith(b"two\r\n\r\n")
 
 
 def test_damage_is_noticed():
     out = io.BytesIO()
-    warc.write_record(out, 1, "u", memoryview(b"payload" * 50))
+    write(out, 1, b"payload" * 50)
     text = gzip.decompress(out.getvalue())
     for damaged in (text.replace(b"payload", b"damaged", 1), text[:-100]):
         with pytest.raises(ValueError):
