@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.operators import dimension, fact, quality, reports, sketches, staging
+from chanlake.operators import dimension, drift, fact, quality, reports, sketches, staging
 from chanlake.plans.transform import FACT_TABLE, _raw, _stg, full_fact, new_warehouse, refresh_dim
 from chanlake.sources.tables import read_table
 
@@ -131,6 +131,11 @@ def null_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types of the raw payloads, with the load runs in which they occur."""
+    return drift.schema_drift(_raw(spark, tables_dir))
+
+
 def message_text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message text features over the fact."""
     from chanlake.operators import text
