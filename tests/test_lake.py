@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from chanlake.sources import lake
+from chanlake.sources import lake, lake_writer
 from chanlake.schemas import LAKE_FILES
 
 AT = dt.datetime(2025, 7, 3)
@@ -59,3 +59,14 @@ def test_explode_positions_and_values(spark):
     assert got[("2", 0)] == {"id": 2, "n": 9007199254740993}
     assert got[("2", 1)] == {"id": 4}
     assert got[("m", 0)] == {"id": 1} and got[("m", 1)] == {"id": 2}
+
+
+def test_a_run_writes_one_file_per_day_and_channel(spark, scratch):
+    names = ["shop", "a b+c", "50% off/é", "x=y:z"]
+    rows = [(i, None, f"text {i}", f"2024-01-0{1 + i % 2}", names[i % 4 // 2 + 2 * (i % 2)], 7) for i in range(80)]
+    records = spark.createDataFrame(rows, "id long, media string, message string, msg_date string, channel_name string, entity_id long")
+    lake_writer.write_partitioned(records.repartition(5), scratch)
+    lines = lake_writer.read_lake_lines(spark, scratch).collect()
+    assert sorted((json.loads(r["line"])["id"], r["msg_date"], r["channel_name"]) for r in lines) == sorted((r[0], r[3], r[4]) for r in rows)
+    assert all(json.loads(r["line"])["media"] is None for r in lines)
+    assert len({r["file_path"] for r in lines}) == 4
