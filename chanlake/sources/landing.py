@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.schemas import LAKE_FILES
+from chanlake.sources import fs
 
 
 def parts_in_order(rows: DataFrame, order_col: str, chunks: int) -> list[DataFrame]:
@@ -36,9 +37,14 @@ def publish_in_order(rows: DataFrame, order_col: str, landing_dir: str, chunks:
         part.write.mode("append").parquet(landing_dir)
 
 
-def lake_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of lake file rows from a landing folder, oldest files first."""
+def lake_file_stream(spark: SparkSession, landing_dir: str, batches: int = 6) -> DataFrame:
+    """Stream of lake file rows from a landing folder, oldest files first.
+
+    The files that lie there now arrive in about ``batches`` micro-batches.  Each batch costs a
+    look at the whole raw table or state, so their number must not grow with the lake.
+    """
+    files = sum(not path.rsplit("/", 1)[-1].startswith(("_", ".")) for path in fs.list_files(spark, landing_dir))
     return (spark.readStream.schema(LAKE_FILES)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", max(1, -(-files // batches)))
             .option("latestFirst", "false")
             .parquet(landing_dir))
