@@ -102,7 +102,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, f"key {docs.schema['key'].dataType.simpleString()}, found binary")
 
 
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Per document the shingles of which it must share one with any other one it is linked to.
 
     ``sets`` has key and found.  Returns key, n, shingle and place, the shingle's place in the
@@ -227,7 +227,7 @@ def _near_copies(docs: DataFrame, key: str, text: str, words: int, percent: int)
     apart = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
     still = common.join_hot(placed, apart, ["band"], "node", "inner").select(F.col("node").alias("key")).distinct()
     apart_sets = sets.join(still, "key", "left_semi").groupBy("key").agg(F.max("found").alias("found"))
-    rare = common.settle(_rarest_shingles(apart_sets, percent), "near-rarest")
+    rare = common.settle(rarest_shingles(apart_sets, percent), "near-rarest")
     for find_pairs in (_leading_pairs, partial(_remaining_pairs, percent=percent)):
         more = _linked(find_pairs(_across_groups(rare, groups)), sets, percent)
         links = links.union(common.settle(more, "near-links"))

@@ -6,6 +6,10 @@ with one n-gram, with its position in each.  What stands before the first shared
 missing from the other set, so if it comes late in both, they can't be similar: the late
 blocks of a list are never compared with each other.
 
+The first order uses counts of fixed size, which tell little about many texts.  The few sets that
+it leaves in lists with other groups get a second index by exact counts.  There each is first
+compared with the set that leads its lists, which joins most edited copies of a text.
+
 A set with a highly similar one, its model, is not compared anew.  The two differ in few
 n-grams, and the overlap of the set with any other follows from its model's overlap and
 these differences.  Sets that are already connected aren't compared at all.
@@ -23,13 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.llm import common
-from chanlake.llm.near_dedup import shingle_set
+from chanlake.llm.near_dedup import rarest_shingles, shingle_set
 from chanlake.operators.components import connected_components
 
 WORDS = 5
 PERCENT = 80
 COUNTER_BITS, SLICE_BITS = 24, 18  # n-grams are counted by hash, in tables of fixed size
 _SLICE = 1 << SLICE_BITS
+SHARED = 4  # percent of a set by which its indexed part is longer, so that similar sets share as much of it
 MOST_MET = 1000  # sets that one task compares with the same model
 
 
@@ -96,7 +101,7 @@ def _index(texts: DataFrame, levels: np.ndarray, words: int, percent: int) -> Da
                 if not len(found) or name in seen:
                     continue
                 seen.add(name)
-                first = found[np.argsort(levels[found >> np.uint64(64 - COUNTER_BITS)], kind="stable")[: prefix_size(len(found), percent)]]
+                first = found[np.argsort(levels[found >> np.uint64(64 - COUNTER_BITS)], kind="stable")[: prefix_size(len(found), percent) + SHARED * len(found) // 100]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(first.view(np.int64)), pa.repeat(pa.scalar(name, pa.binary()), len(first)), pa.array(np.full(len(first), len(found))),
                      pa.array(np.arange(1, len(first) + 1))], ["shingle", "set", "n", "place"])
@@ -116,18 +121,32 @@ def _lists(index: DataFrame) -> DataFrame:
                  .where("model_set is null or model_set <> set"))
 
 
+def _often_listed(lists: DataFrame, percent: int) -> DataFrame:
+    """The rows of sets that are in as many lists as any set with a similar one.
+
+    Two similar sets share at least one indexed shingle, and ``SHARED`` percent of the smaller set more.
+    """
+    least = 1 + F.floor(SHARED * percent * F.col("n") / 10000)
+    often = lists.groupBy("set", "n").agg(F.count("*").alias("lists")).where(F.col("lists") >= least).select("set")
+    return lists.join(often, "set", "left_semi")
+
+
 def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, percent: int) -> Column:
     """Whether two sets can be similar if these are the places of their first common shingle."""
-    missing = place + other_place - 2  # shingles that only one of the two has
-    return ((100 + percent) * missing <= (100 - percent) * (n + other_n)) & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
+    most = F.least(n - place, other_n - other_place) + 1  # what stands before is in one of them only
+    return (100 + percent) * most >= percent * (n + other_n)
+
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("base", "b")).alias("set")).distinct()
 
-def _sets(texts: DataFrame, prints: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """The sets (set, found) in ``pairs``, with all shingles, from one text each; some others may be there.
+
+def _sets(texts: DataFrame, prints: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """The sets (set, found) named in ``asked``, with all shingles, from one text each; some others may be there.
 
     ``prints`` has key and print per document.
     """
-    asked = common.settle(pairs.select(F.explode(F.array("base", "b")).alias("set")).distinct(), "join-listed")
+    asked = common.settle(asked, "join-listed")
     keys = (common.likely_keys(prints, "print", asked).join(asked, F.col("print") == F.col("set"), "left_semi")
                   .groupBy("print").agg(F.min("key").alias("key")).select("key"))
     texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
@@ -204,20 +223,48 @@ def _derived_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 .select("b", "a", "more", "less", "found").mapInArrow(derive, "a binary, b binary"))
 
 
+def _across_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of lists with several groups, with ``group`` and ``top``, the largest group of the list."""
+    named = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
+    rows = lists.select("shingle", "set", "n", "place").join(named, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    tops = (rows.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
+                .groupBy("shingle").agg(F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups"))
+                .where("groups > 1").select("shingle", "top"))
+    return common.join_hot(rows, tops, ["shingle"], "set", "inner")
+
+
+def _counted_lists(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+    """New lists of the sets named in ``asked``, ordered by how many of these have each shingle.
+
+    The counts by hash of all texts mix rare shingles with common ones, the more texts there are.
+    With exact counts, what only one set has comes first, and parts sets that differ too much.
+    """
+    sets = sets.join(asked, "set", "left_semi").groupBy("set").agg(F.max("found").alias("found"))
+    return rarest_shingles(sets.withColumnRenamed("set", "key"), percent).withColumnRenamed("key", "set")
+
+
+def _leading_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pair each set (b) with the one (base) that leads most of its lists, if that is in another group.
+
+    The set that has a list's shingle first has the least of its own, so it is the most like
+    all others.  It joins most sets that edits have parted from each other.
+    """
+    leaders = rows.groupBy("shingle").agg(F.min(F.struct("place", "n", "set", "group")).alias("lead"))
+    fits = _may_fit(*[F.col(c) for c in ("n", "lead.n", "place", "lead.place")], percent)
+    met = common.join_hot(rows, leaders, ["shingle"], "set", "inner").where((F.col("group") != F.col("lead.group")) & fits)
+    return (met.groupBy("set", F.col("lead.set").alias("base")).agg(F.count("*").alias("shared"))
+               .groupBy("set").agg(F.max_by("base", F.struct("shared", "base")).alias("base")).select("base", F.col("set").alias("b")))
+
+
 def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different groups that may be similar.
 
     Of each list, the block of sets that have the shingle early is joined with the others.
     The list's largest group is not joined with itself.
     """
-    named = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
-    rows = lists.select("shingle", "set", "n", "place").join(named, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    tops = (rows.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
-                .groupBy("shingle").agg(F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups"))
-                .where("groups > 1").select("shingle", "top"))
     early = (100 + percent) * (F.col("place") - 1) <= (100 - percent) * F.col("n")
-    rows = common.settle(common.join_hot(rows, tops, ["shingle"], "set", "inner")
-                               .withColumns({"early": early, "other": F.col("group") != F.col("top")}).drop("top"), "join-apart")
+    rows = common.settle(_across_groups(lists, groups)
+                         .withColumns({"early": early, "other": F.col("group") != F.col("top")}).drop("top"), "join-apart")
 
     def meet(left: Column, right: Column, left_early: Column) -> DataFrame:
         a = rows.where(left).select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("set", "n", "place", "group")])
@@ -251,6 +298,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     rows = sketches.where("slice is null").select("key", "n", "print")
     named = texts.where("key is not null")
     lists = common.settle(_lists(_index(named, _levels(sketches), words, percent)), "join-lists")
+    lists = common.settle(_often_listed(lists, percent), "join-often")
 
     # A set's model is the one that comes before it in most lists.
     places = F.min(F.struct((F.col("place") + F.col("model_place")).alias("both"), "n", "model_n", "place", "model_place"))
@@ -259,13 +307,21 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
                    .groupBy("set").agg(F.max_by("model_set", F.struct("lists", "model_set")).alias("base")))
     chosen = _salted(chosen.select("base", F.col("set").alias("b")))
     prints = rows.where("key is not null and print is not null").select("key", "print")
-    models = common.settle(_models(chosen, _sets(named, prints, chosen, words), percent), "join-models")
+    models = common.settle(_models(chosen, _sets(named, prints, _ends(chosen), words), percent), "join-models")
     groups = common.settle(connected_components(models.select(F.col("base").alias("a"), "b")), "join-groups")
 
+    apart = common.settle(_across_groups(lists, groups).select("set").distinct(), "join-still")
+    bases = models.join(apart, F.col("b") == F.col("set"), "left_semi").select(F.col("base").alias("set"))
+    sets = _sets(named, prints, apart.union(bases).distinct(), words)
+    lists = common.settle(_counted_lists(sets, apart, percent), "join-counted")
+    led = _salted(_leading_pairs(_across_groups(lists, groups), percent))
+    links = common.settle(models.select("base", "b").union(_models(led, sets, percent).select("base", "b")).toDF("a", "b"), "join-links")
+    groups = common.settle(connected_components(links), "join-groups")
+
     pairs = _pairs_across(lists, groups, percent).join(models.withColumnRenamed("b", "a"), "a", "left")
     pairs = _salted(pairs.select(F.coalesce("base", "a").alias("base"), "b", "a", *[F.coalesce(c, F.lit(b"")).alias(c) for c in ("more", "less")]))
-    more = _derived_links(pairs, _sets(named, prints, pairs, words), percent)
-    links = models.select(F.col("base").alias("a"), "b").union(common.settle(more, "join-links"))
+    more = _derived_links(pairs, sets, percent)
+    links = links.union(common.settle(more, "join-links"))
     groups = common.settle(connected_components(links), "join-groups")
 
     # Name each group of sets by the smallest key of its documents.

@@ -48,6 +48,22 @@ def test_large_groups(documents):
     assert found == {i: 0 if i < 1500 else i for i, _ in rows}
 
 
+def test_few_pairs_of_edited_copies_are_compared(documents, monkeypatch):
+    """Made-up copies with up to three words changed: one with few changes links most others."""
+    rng = random.Random(3)
+    docs = {}
+    for i in range(400):
+        words = [f"w{j}" for j in range(150)]
+        for at in rng.sample(range(150), rng.choice([0, 1, 2, 3, 3])):
+            words[at] = f"own{i}x{at}"
+        docs[i] = " ".join(words)
+    compared, derive = [], set_join._derived_links
+    monkeypatch.setattr(set_join, "_derived_links", lambda pairs, *rest: compared.append(pairs.count()) or derive(pairs, *rest))
+    found = set_join.similar_texts(documents(list(docs.items())), words=4, percent=85).collect()
+    assert {r["key"]: (r["n"], r["component"]) for r in found} == plain_groups(docs, 4, 85)
+    assert sum(compared) < 2 * len(docs)
+
+
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     docs = documents(odd_rows)
     found = set_join.similar_texts(docs).collect()
