@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.session import settle, settle_result
+from chanlake.session import settle, settle_result, small_batches
 
 # A word is a run of characters other than space, tab, line feeds and returns.
 WORD = r"[^\x20\x09-\x0D]+"

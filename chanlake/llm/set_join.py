@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from chanlake.llm import common
 from chanlake.llm.near_dedup import rarest_shingles, shingle_set
 from chanlake.operators.components import connected_components
+from chanlake.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
@@ -128,7 +129,7 @@ def _often_listed(lists: DataFrame, percent: int) -> DataFrame:
     """
     least = 1 + F.floor(SHARED * percent * F.col("n") / 10000)
     often = lists.groupBy("set", "n").agg(F.count("*").alias("lists")).where(F.col("lists") >= least).select("set")
-    return lists.join(often, "set", "left_semi")
+    return lists.join(broadcast_if_small(common.settle(often, "join-often-sets")), "set", "left_semi")
 
 
 def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, percent: int) -> Column:
@@ -147,7 +148,7 @@ def _sets(texts: DataFrame, prints: DataFrame, asked: DataFrame, words: int) ->
     ``prints`` has key and print per document.
     """
     asked = common.settle(asked, "join-listed")
-    keys = (common.likely_keys(prints, "print", asked).join(asked, F.col("print") == F.col("set"), "left_semi")
+    keys = (common.likely_keys(prints, "print", asked).join(broadcast_if_small(asked), F.col("print") == F.col("set"), "left_semi")
                   .groupBy("print").agg(F.min("key").alias("key")).select("key"))
     texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
 
@@ -171,7 +172,9 @@ def _salted(pairs: DataFrame) -> DataFrame:
 
 def _meetings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of salted pairs (base, salt, b): the base's own with a null ``b``, then that of each b."""
-    bases, others = pairs.select("base", "salt").distinct(), pairs.select("base", "salt", "b").distinct()
+    # Sets are much larger than pairs, so these go to the sets.
+    met = common.settle(pairs.select("base", "salt", "b").distinct(), "join-met")
+    bases, others = broadcast_if_small(common.settle(met.select("base", "salt").distinct(), "join-bases")), broadcast_if_small(met)
     return (bases.join(sets, F.col("base") == F.col("set")).select("base", "salt", F.lit(None).cast("binary").alias("b"), "found")
                  .union(others.join(sets, F.col("b") == F.col("set")).select("base", "salt", "b", "found")))
 
@@ -239,8 +242,10 @@ def _counted_lists(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame
     The counts by hash of all texts mix rare shingles with common ones, the more texts there are.
     With exact counts, what only one set has comes first, and parts sets that differ too much.
     """
-    sets = sets.join(asked, "set", "left_semi").groupBy("set").agg(F.max("found").alias("found"))
-    return rarest_shingles(sets.withColumnRenamed("set", "key"), percent).withColumnRenamed("key", "set")
+    # Most rows are those of all shingles; a number takes less of them than the name of the set.
+    names = broadcast_if_small(common.settle(asked.withColumn("key", F.monotonically_increasing_id()), "join-numbers"))
+    sets = common.settle(sets.join(names, "set").select("key", "found").dropDuplicates(["key"]), "join-asked")
+    return rarest_shingles(sets, percent).join(names, "key").drop("key")
 
 
 def _leading_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -293,6 +298,11 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     blank texts have none, and no links.  Rows with a null key are left alone; rows that share a
     key keep the sets of each, and the component of each.
     """
+    common.small_batches(docs.sparkSession)
+    return common.settle_result(docs.sparkSession, "join-result", lambda: _similar_texts(docs, key, text, words, percent))
+
+
+def _similar_texts(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     texts = docs.select(docs[key].alias("key"), docs[text].cast("binary").alias("text"))
     sketches = common.settle(_sketches(texts, words), "join-sketches")
     rows = sketches.where("slice is null").select("key", "n", "print")

@@ -31,11 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nothing changes.  Each round's edges are written to the shared folder and read back:
     a checkpoint would keep the estimated sizes of all rounds' joins, multiplied.
     """
-    spark, folder = edges.sparkSession, session.new_work_dir(edges.sparkSession, "components")
+    folder = session.new_work_dir(edges.sparkSession, "components")
 
     def settled(pairs: DataFrame, name: str) -> tuple[DataFrame, tuple]:
-        pairs.where("a < b").distinct().write.parquet(f"{folder}/{name}")
-        kept = spark.read.schema(pairs.schema).parquet(f"{folder}/{name}")
+        kept = session.write_table(pairs.where("a < b").distinct(), f"{folder}/{name}")
         return kept, tuple(kept.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -64,6 +65,18 @@ def test_few_pairs_of_edited_copies_are_compared(documents, monkeypatch):
     assert sum(compared) < 2 * len(docs)
 
 
+def test_shuffle_files_go_with_each_step(spark, documents):
+    """Left to the driver's garbage collection, those of all steps may fill the disks."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for f in files.getAllFiles().mkString("\n").split("\n") if (name := f.rpartition("/")[2]).startswith("shuffle_")}
+    before, until = shuffled(), time.monotonic() + 20
+    rows = common.settle(spark.range(10_000).repartition(8, "id"), "rows")
+    while (left := shuffled() - before) and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not left
+    assert rows.count() == 10_000
+
+
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     docs = documents(odd_rows)
     found = set_join.similar_texts(docs).collect()
