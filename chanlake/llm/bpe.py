@@ -13,7 +13,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
@@ -31,7 +31,7 @@ _COMMON = regex.compile(r"[\x00-ԯḀ-⯿぀-ヿ一-龥︀-️\U0001f300-\U0001f
 # finds the same pieces as that of the vocabulary file.
 _LATIN = re.compile(r"[\t-\r -~À-ɏ‐-‧]*")
 _LATIN_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 250
 _ONE = (1,)
 _MOST_WORDS = 200_000
 
@@ -74,7 +74,7 @@ class WordEncoder:
             pair, whole = (vocab[left], vocab[right]), vocab[left + right]
             self.merged[pair] = time
             self.parts[whole], self.made[whole] = pair, time
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens stay apart when their letters are encoded together.
@@ -83,7 +83,8 @@ class WordEncoder:
         such pieces would have come first unless one of them was used up earlier; among
         equal merges the leftmost comes first.
         """
-        found = self.fitting.get((left, right))
+        both = left << 32 | right
+        found = self.fitting.get(both)
         if found is None:
             x, y, x_used, y_used = left, right, float("inf"), float("inf")
             found = True
@@ -99,7 +100,7 @@ class WordEncoder:
                     break
             if len(self.fitting) > 2 * _MOST_WORDS:
                 self.fitting.clear()
-            self.fitting[left, right] = found
+            self.fitting[both] = found
         return found
 
     def encode(self, words: Iterable[bytes]) -> Iterator[list[int]]:
@@ -141,10 +142,8 @@ class TextCodec:
     """Encodes whole texts as the vocabulary file's own pipeline does, and decodes ids."""
 
     def __init__(self, spec: str) -> None:
-        from tokenizers import Tokenizer
-
         loaded = json.loads(spec)
-        self.library = Tokenizer.from_str(spec)
+        self.spec = spec
         self.words = WordEncoder(loaded)
         self.letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
@@ -156,6 +155,13 @@ class TextCodec:
         self.known: dict[str, bytes] = {}
         self.decoded: dict[str, str] = {}
 
+    @cached_property
+    def library(self):
+        """The tokenizer itself; it takes much memory, and few texts need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.spec)
+
     def pieces(self, text: str) -> list[str]:
         """The words of a text after normalization; special tokens stay whole."""
         if self.parted and any(token in text for token in self.special):
@@ -203,6 +209,7 @@ def tokenize(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
     ``vocabulary`` is a JSON file on the machine that runs the Spark driver; executors
     get a copy.  Null and blank texts have no ids and decode to an empty text.
     """
+    common.small_batches(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 

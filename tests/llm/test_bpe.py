@@ -2,6 +2,7 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 
 from chanlake.llm import bpe
@@ -55,3 +56,22 @@ def test_documents_equal_the_library(spark, data_dir, vocabulary, library):
 
 def test_empty_table(documents, vocabulary):
     assert bpe.tokenize(documents([]), vocabulary).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, documents, vocabulary):
+    """All texts in one batch would be held several times over by each worker."""
+    docs = documents([(i, "many long words " * 1000) for i in range(1500)]).coalesce(1)
+    bpe.tokenize(docs, vocabulary)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    assert max(r["size"] for r in docs.select("text").mapInArrow(sizes, "size long").collect()) < 8 << 20
+
+
+def test_plain_texts_need_no_second_tokenizer(vocabulary):
+    with open(vocabulary, encoding="utf-8") as f:
+        codec = bpe.TextCodec(f.read())
+    assert len(list(codec.encode_batch(["Plain words.", "中文 and é"]))) == 2
+    assert "library" not in vars(codec)
