@@ -37,6 +37,7 @@ COUNTER_BITS, SLICE_BITS = 24, 18  # n-grams are counted by hash, in tables of f
 _SLICE = 1 << SLICE_BITS
 SHARED = 4  # percent of a set by which its indexed part is longer, so that similar sets share as much of it
 MOST_MET = 1000  # sets that one task compares with the same model
+MOST_SENT = 500_000  # names of sets, or pairs of them, that are broadcast
 
 
 def _print(found: np.ndarray) -> bytes:
@@ -129,7 +130,7 @@ def _often_listed(lists: DataFrame, percent: int) -> DataFrame:
     """
     least = 1 + F.floor(SHARED * percent * F.col("n") / 10000)
     often = lists.groupBy("set", "n").agg(F.count("*").alias("lists")).where(F.col("lists") >= least).select("set")
-    return lists.join(broadcast_if_small(common.settle(often, "join-often-sets")), "set", "left_semi")
+    return lists.join(broadcast_if_small(common.settle(often, "join-often-sets"), MOST_SENT), "set", "left_semi")
 
 
 def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, percent: int) -> Column:
@@ -148,7 +149,7 @@ def _sets(texts: DataFrame, prints: DataFrame, asked: DataFrame, words: int) ->
     ``prints`` has key and print per document.
     """
     asked = common.settle(asked, "join-listed")
-    keys = (common.likely_keys(prints, "print", asked).join(broadcast_if_small(asked), F.col("print") == F.col("set"), "left_semi")
+    keys = (common.likely_keys(prints, "print", asked).join(broadcast_if_small(asked, MOST_SENT), F.col("print") == F.col("set"), "left_semi")
                   .groupBy("print").agg(F.min("key").alias("key")).select("key"))
     texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
 
@@ -174,7 +175,7 @@ def _meetings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of salted pairs (base, salt, b): the base's own with a null ``b``, then that of each b."""
     # Sets are much larger than pairs, so these go to the sets.
     met = common.settle(pairs.select("base", "salt", "b").distinct(), "join-met")
-    bases, others = broadcast_if_small(common.settle(met.select("base", "salt").distinct(), "join-bases")), broadcast_if_small(met)
+    bases, others = broadcast_if_small(common.settle(met.select("base", "salt").distinct(), "join-bases"), MOST_SENT), broadcast_if_small(met, MOST_SENT)
     return (bases.join(sets, F.col("base") == F.col("set")).select("base", "salt", F.lit(None).cast("binary").alias("b"), "found")
                  .union(others.join(sets, F.col("b") == F.col("set")).select("base", "salt", "b", "found")))
 
@@ -229,7 +230,7 @@ def _derived_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def _across_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of lists with several groups, with ``group`` and ``top``, the largest group of the list."""
     named = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
-    rows = lists.select("shingle", "set", "n", "place").join(named, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    rows = lists.select("shingle", "set", "n", "place").join(broadcast_if_small(named, MOST_SENT), "set", "left").withColumn("group", F.coalesce("group", "set"))
     tops = (rows.groupBy("shingle", "group").agg(F.count("*").alias("rows"))
                 .groupBy("shingle").agg(F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups"))
                 .where("groups > 1").select("shingle", "top"))
@@ -243,7 +244,7 @@ def _counted_lists(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame
     With exact counts, what only one set has comes first, and parts sets that differ too much.
     """
     # Most rows are those of all shingles; a number takes less of them than the name of the set.
-    names = broadcast_if_small(common.settle(asked.withColumn("key", F.monotonically_increasing_id()), "join-numbers"))
+    names = broadcast_if_small(common.settle(asked.withColumn("key", F.monotonically_increasing_id()), "join-numbers"), MOST_SENT)
     sets = common.settle(sets.join(names, "set").select("key", "found").dropDuplicates(["key"]), "join-asked")
     return rarest_shingles(sets, percent).join(names, "key").drop("key")
 

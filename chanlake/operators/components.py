@@ -14,11 +14,14 @@ from chanlake import session
 
 # A node may have very many neighbours; its smallest one is repeated and joined in parts.
 SPREAD = 16
+MOST_SENT = 250_000  # edges up to which the smallest neighbours are broadcast instead
 
 
-def _nearest(edges: DataFrame, node: str, other: str) -> DataFrame:
+def _nearest(edges: DataFrame, node: str, other: str, few: bool) -> DataFrame:
     """``edges`` with ``least``, the smallest ``other`` of the same ``node``."""
     least = edges.groupBy(node).agg(F.min(other).alias("least"))
+    if few:
+        return edges.join(F.broadcast(least), node)
     least = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     salt = F.pmod(F.xxhash64(other), F.lit(SPREAD)).cast("int")
     return edges.withColumn("salt", salt).join(least, [node, "salt"]).drop("salt")
@@ -42,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     turn = 0
     while before[0]:
         turn += 1
+        few = before[0] <= MOST_SENT
         both = stars.union(stars.select("b", "a"))
-        wide = (_nearest(both, "a", "b").where("b > a")
+        wide = (_nearest(both, "a", "b", few).where("b > a")
                 .select(F.least("a", "least").alias("a"), "b").distinct())
-        near = _nearest(wide, "b", "a")
+        near = _nearest(wide, "b", "a", few)
         stars, after = settled(near.select("least", "a").union(near.select("least", "b")).toDF("a", "b"), f"round-{turn}")
         if after == before:
             break
