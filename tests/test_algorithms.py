@@ -154,3 +154,14 @@ def test_sample_fraction_and_rows(spark):
                                      F.lit(1).alias("channel_id"))
     got = sketches.review_sample(df).count()
     assert abs(got - 2000) <= 4 * (0.0099 * 200_000) ** 0.5 + 1
+
+
+def test_components_of_many_edges(spark, monkeypatch):
+    """Beyond a number of edges the smallest neighbours are joined in parts, with the same result."""
+    from chanlake.operators import components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)], "a long, b long")
+    few = sorted(map(tuple, components.connected_components(edges).collect()))
+    monkeypatch.setattr(components, "MOST_SENT", 0)
+    assert sorted(map(tuple, components.connected_components(edges).collect())) == few
+    assert few == [(i, 0) for i in range(31)] + [(i, 100) for i in range(100, 140)]
