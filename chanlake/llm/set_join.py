@@ -140,17 +140,16 @@ def _may_fit(n: Column, other_n: Column, place: Column, other_place: Column, per
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("base", "b")).alias("set")).distinct()
+    return pairs.select(F.explode(F.array("base", "b")).alias("set"))
 
 
-def _sets(texts: DataFrame, prints: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+def _sets(texts: DataFrame, copies: DataFrame, asked: DataFrame, words: int) -> DataFrame:
     """The sets (set, found) named in ``asked``, with all shingles, from one text each; some others may be there.
 
-    ``prints`` has key and print per document.
+    ``copies`` has print and least, the smallest key, of each set.  Names may be asked several times.
     """
     asked = common.settle(asked, "join-listed")
-    keys = (common.likely_keys(prints, "print", asked).join(broadcast_if_small(asked, MOST_SENT), F.col("print") == F.col("set"), "left_semi")
-                  .groupBy("print").agg(F.min("key").alias("key")).select("key"))
+    keys = common.likely_keys(copies, "print", asked).join(broadcast_if_small(asked, MOST_SENT), F.col("print") == F.col("set"), "left_semi").select("least")
     texts = common.likely_keys(texts, "key", common.settle(keys, "join-needed"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,17 +166,16 @@ def _similar(common_n: int, a: int, b: int, percent: int) -> bool:
 
 def _salted(pairs: DataFrame) -> DataFrame:
     """``pairs`` (base, b, ...) with a ``salt`` that splits the sets of a base that has very many."""
+    pairs = common.settle(pairs, "join-pairs")
     hot = pairs.groupBy("base").agg(F.ceil(F.count("*") / MOST_MET).alias("salts")).where("salts > 1")
-    return common.settle(pairs.join(hot, "base", "left").withColumn("salt", F.pmod(F.xxhash64("b"), F.coalesce("salts", F.lit(1)))).drop("salts"), "join-pairs")
+    return pairs.join(F.broadcast(hot), "base", "left").withColumn("salt", F.pmod(F.xxhash64("b"), F.coalesce("salts", F.lit(1)))).drop("salts")
 
 
 def _meetings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of salted pairs (base, salt, b): the base's own with a null ``b``, then that of each b."""
     # Sets are much larger than pairs, so these go to the sets.
-    met = common.settle(pairs.select("base", "salt", "b").distinct(), "join-met")
-    bases, others = broadcast_if_small(common.settle(met.select("base", "salt").distinct(), "join-bases"), MOST_SENT), broadcast_if_small(met, MOST_SENT)
-    return (bases.join(sets, F.col("base") == F.col("set")).select("base", "salt", F.lit(None).cast("binary").alias("b"), "found")
-                 .union(others.join(sets, F.col("b") == F.col("set")).select("base", "salt", "b", "found")))
+    met = common.settle(pairs.select("base", "salt", F.explode(F.array("b", F.lit(None).cast("binary"))).alias("b")).distinct(), "join-met")
+    return broadcast_if_small(met, MOST_SENT).join(sets, F.coalesce("b", "base") == F.col("set")).select("base", "salt", "b", "found")
 
 
 def _models(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -291,6 +289,12 @@ def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return pairs.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after ``links`` between their sets, or new ones, have been added."""
+    links = common.settle(links.toDF("a", "b"), "join-links")
+    return common.settle(connected_components(groups.select("component", "node").union(links).toDF("a", "b")), "join-groups")
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: key, n (size of its set) and component, the smallest key reachable by links.
 
@@ -317,27 +321,24 @@ def _similar_texts(docs: DataFrame, key: str, text: str, words: int, percent: in
     chosen = (lists.where("model_set is not null").groupBy("set", "model_set").agg(F.count("*").alias("lists"), places.alias("at")).where(fits)
                    .groupBy("set").agg(F.max_by("model_set", F.struct("lists", "model_set")).alias("base")))
     chosen = _salted(chosen.select("base", F.col("set").alias("b")))
-    prints = rows.where("key is not null and print is not null").select("key", "print")
-    models = common.settle(_models(chosen, _sets(named, prints, _ends(chosen), words), percent), "join-models")
+    copies = rows.where("key is not null and print is not null").groupBy("print").agg(F.min("key").alias("least"), F.count("*").alias("copies"))
+    copies = common.settle(copies, "join-copies")
+    models = common.settle(_models(chosen, _sets(named, copies, _ends(chosen), words), percent), "join-models")
     groups = common.settle(connected_components(models.select(F.col("base").alias("a"), "b")), "join-groups")
 
     apart = common.settle(_across_groups(lists, groups).select("set").distinct(), "join-still")
     bases = models.join(apart, F.col("b") == F.col("set"), "left_semi").select(F.col("base").alias("set"))
-    sets = _sets(named, prints, apart.union(bases).distinct(), words)
+    sets = _sets(named, copies, apart.union(bases), words)
     lists = common.settle(_counted_lists(sets, apart, percent), "join-counted")
     led = _salted(_leading_pairs(_across_groups(lists, groups), percent))
-    links = common.settle(models.select("base", "b").union(_models(led, sets, percent).select("base", "b")).toDF("a", "b"), "join-links")
-    groups = common.settle(connected_components(links), "join-groups")
+    groups = _joined(groups, _models(led, sets, percent).select("base", "b"))
 
     pairs = _pairs_across(lists, groups, percent).join(models.withColumnRenamed("b", "a"), "a", "left")
     pairs = _salted(pairs.select(F.coalesce("base", "a").alias("base"), "b", "a", *[F.coalesce(c, F.lit(b"")).alias(c) for c in ("more", "less")]))
-    more = _derived_links(pairs, sets, percent)
-    links = links.union(common.settle(more, "join-links"))
-    groups = common.settle(connected_components(links), "join-groups")
+    groups = _joined(groups, _derived_links(pairs, sets, percent))
 
     # Name each group of sets by the smallest key of its documents.
-    smallest = rows.where("key is not null and print is not null").groupBy("print").agg(F.min("key").alias("least"), F.count("*").alias("copies"))
-    sets_of = smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").where("component is not null or copies > 1")
+    sets_of = copies.join(groups.withColumnRenamed("node", "print"), "print", "left").where("component is not null or copies > 1")
     sets_of = common.settle(sets_of.withColumn("component", F.coalesce("component", "print")), "join-named")
     names = sets_of.groupBy("component").agg(F.min("least").alias("name"))
     by_print = sets_of.join(names, "component").select("print", "name")

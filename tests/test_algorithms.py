@@ -165,3 +165,25 @@ def test_components_of_many_edges(spark, monkeypatch):
     monkeypatch.setattr(components, "MOST_SENT", 0)
     assert sorted(map(tuple, components.connected_components(edges).collect())) == few
     assert few == [(i, 0) for i in range(31)] + [(i, 100) for i in range(100, 140)]
+
+
+def test_components_of_a_long_chain_take_few_stages(spark):
+    """Each round costs a task per shuffle partition, however few edges there are."""
+    from chanlake.operators import components
+
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+
+    def next_stage():
+        context.setJobGroup("count-stages", "")
+        try:
+            context.parallelize([1], 1).count()
+            return max(stage for job in tracker.getJobIdsForGroup("count-stages") for stage in tracker.getJobInfo(job).stageIds)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    nodes = random.Random(5).sample(range(10_000), 400)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(20_000, 20_000), (None, 20_001)], "a long, b long")
+    before = next_stage()
+    found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert next_stage() - before < 100
+    assert found == dict.fromkeys(nodes, min(nodes)) | {20_000: 20_000, 20_001: 20_001, None: None}
